@@ -1,18 +1,13 @@
-"""Shared fixtures: one local Spark session, the table folders, and a DuckDB connection over them."""
+"""Shared fixtures: one local Spark session and the table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["raw_incidents", "raw_csv_lines", "gazetteer", "state_dim", "race_dim", "view_requests"]
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -51,45 +46,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, dict):
-        return tuple(sorted(v.items()))
-    return v
-
-
-def normalize(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
-
-
-def assert_same_rows(spark_df, con, sql: str, float_tol: float = 1e-6):
-    got = normalize(spark_df.collect())
-    expected = normalize(con.execute(sql).fetchall())
-    assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
-    for g, e in zip(got, expected):
-        assert len(g) == len(e)
-        for a, b in zip(g, e):
-            if isinstance(a, float) and isinstance(b, float):
-                assert abs(a - b) <= float_tol, (g, e)
-            else:
-                assert a == b, (g, e)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from helpers import assert_same_rows, duck_for
 from incidentscope.plans import cleaning_job, cleaning_sql, dashboard, dashboard_sql
 
 CASES = {
