@@ -95,9 +95,9 @@ def derive_date_parts(raw: DataFrame) -> DataFrame:
     )
 
 
-def _with_place(raw: DataFrame, state_dim: DataFrame) -> DataFrame:
+def _with_place(raw: DataFrame, state_dim: DataFrame, checked: bool = False) -> DataFrame:
     """Adds ``state_full`` and, for rows that must be geocoded, the ``place`` key."""
-    states = broadcast_code_table(state_dim.select("state", "state_full"), "state_dim")
+    states = broadcast_code_table(state_dim.select("state", "state_full"), "state_dim", checked=checked)
     with_state = raw.join(states, on="state", how="left")
     needs = has_name_and_age() & has_known_gender() & F.col("longitude").isNull()
     return with_state.withColumn("_needs_geo", needs).withColumn(
@@ -114,14 +114,10 @@ def rows_needing_geocode(raw: DataFrame, state_dim: DataFrame) -> DataFrame:
     )
 
 
-def _geocoded(
-    raw: DataFrame,
-    gazetteer: DataFrame,
-    state_dim: DataFrame,
-    max_broadcast_rows: int,
-) -> DataFrame:
-    keyed = _with_place(raw, state_dim)
-    return lookup_join(keyed, usable_places(gazetteer), "place", max_broadcast_rows)
+def _geocoded(raw: DataFrame, sources: IncidentSources, max_broadcast_rows: int) -> DataFrame:
+    keyed = _with_place(raw, sources.state_dim, sources.checked)
+    return lookup_join(keyed, usable_places(sources.gazetteer), "place", max_broadcast_rows,
+                       broadcast=sources.broadcast_gazetteer)
 
 
 def annotate_incidents(
@@ -139,9 +135,9 @@ def annotate_incidents(
     """
     raw = sources.raw if raw is None else raw
     raw_columns = raw.columns
-    races = broadcast_code_table(sources.race_dim.select("race", "race_full"), "race_dim")
+    races = broadcast_code_table(sources.race_dim.select("race", "race_full"), "race_dim", checked=sources.checked)
 
-    located = _geocoded(raw, sources.gazetteer, sources.state_dim, max_broadcast_rows)
+    located = _geocoded(raw, sources, max_broadcast_rows)
     race_key = F.coalesce(F.col("race"), F.lit(CATEGORY_DEFAULTS["race"]))
     decoded = located.withColumn("_race_key", race_key).join(
         races.withColumnRenamed("race", "_race_key"), on="_race_key", how="left"
@@ -213,7 +209,7 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
 def backfill_coordinates(sources: IncidentSources, **kwargs) -> DataFrame:
     """Rows passing rules 1 and 2 with coordinates filled; unplaceable rows dropped."""
     max_rows = kwargs.get("max_broadcast_rows", MAX_BROADCAST_GAZETTEER_ROWS)
-    located = _geocoded(sources.raw, sources.gazetteer, sources.state_dim, max_rows)
+    located = _geocoded(sources.raw, sources, max_rows)
     needs_geo = F.col("_needs_geo")
     return located.where(
         has_name_and_age() & has_known_gender() & (~needs_geo | F.col("geo_longitude").isNotNull())
@@ -239,7 +235,8 @@ def unresolved_places(sources: IncidentSources, **kwargs) -> DataFrame:
         .groupBy("city", "state")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    states = broadcast_code_table(sources.state_dim.select("state", "state_full"), "state_dim")
+    states = broadcast_code_table(sources.state_dim.select("state", "state_full"), "state_dim",
+                                  checked=sources.checked)
     listed = sources.gazetteer.select("place").distinct().withColumn("in_gazetteer", F.lit(True))
     keyed = failed.join(states, on="state", how="left").withColumn("place", place_key("city", "state_full"))
     return keyed.join(listed, on="place", how="left").select(

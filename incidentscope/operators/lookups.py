@@ -10,9 +10,13 @@ pile up on one reducer as null keys would.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incidentscope.sources.tables import IncidentSources
+
 # Largest code table broadcast without question; both shipped tables are far smaller.
 MAX_CODE_TABLE_ROWS = 10_000
 # Largest gazetteer broadcast to every task (about 100 bytes a row in memory).
@@ -28,9 +32,10 @@ def bounded_row_count(df: DataFrame, bound: int) -> int:
     return df.limit(bound + 1).count()
 
 
-def broadcast_code_table(table: DataFrame, name: str, max_rows: int = MAX_CODE_TABLE_ROWS) -> DataFrame:
-    """Broadcast hint for a code table whose size has been checked."""
-    if bounded_row_count(table, max_rows) > max_rows:
+def broadcast_code_table(table: DataFrame, name: str, max_rows: int = MAX_CODE_TABLE_ROWS,
+                         checked: bool = False) -> DataFrame:
+    """Broadcast hint for a code table whose size has been checked (here, unless ``checked``)."""
+    if not checked and bounded_row_count(table, max_rows) > max_rows:
         raise LookupTableError(f"{name} has more than {max_rows} rows; it is not a code table")
     return F.broadcast(table)
 
@@ -40,15 +45,18 @@ def lookup_join(
     lookup: DataFrame,
     key: str,
     max_broadcast_rows: int = MAX_BROADCAST_GAZETTEER_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Left join ``facts`` to a lookup table with a unique ``key``.
 
     Broadcast when the lookup's row count is within ``max_broadcast_rows``.
     Beyond it, rows whose key is null skip the join (they cannot match), and
     the rest meet the lookup in a shuffle join; adaptive execution splits a
-    skewed key's partition.
+    skewed key's partition. ``broadcast`` passes a size verdict made earlier.
     """
-    if bounded_row_count(lookup, max_broadcast_rows) <= max_broadcast_rows:
+    if broadcast is None:
+        broadcast = bounded_row_count(lookup, max_broadcast_rows) <= max_broadcast_rows
+    if broadcast:
         return facts.join(F.broadcast(lookup), on=key, how="left")
     keyed = facts.where(F.col(key).isNotNull()).join(lookup, on=key, how="left")
     unkeyed = facts.where(F.col(key).isNull())
@@ -88,6 +96,35 @@ def require_unique_places(gazetteer: DataFrame) -> None:
         raise LookupTableError(f"gazetteer repeats places, e.g. {examples}")
 
 
+def preflight(sources: IncidentSources,
+              max_broadcast_rows: int = MAX_BROADCAST_GAZETTEER_ROWS) -> IncidentSources:
+    """Check the lookups in one small job; returns the sources marked as checked.
+
+    Refuses code tables beyond ``MAX_CODE_TABLE_ROWS`` and a gazetteer whose
+    places repeat, and records whether the gazetteer may be broadcast.
+    """
+    def bounded(df, name, bound):
+        return df.limit(bound + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("check"), "n")
+
+    repeated = (
+        sources.gazetteer.groupBy("place").count().where(F.col("count") > 1).limit(1)
+        .agg(F.count(F.lit(1)).alias("n")).select(F.lit("repeated_places").alias("check"), "n")
+    )
+    checks = (
+        bounded(sources.state_dim, "state_dim", MAX_CODE_TABLE_ROWS)
+        .unionByName(bounded(sources.race_dim, "race_dim", MAX_CODE_TABLE_ROWS))
+        .unionByName(bounded(sources.gazetteer, "gazetteer", max_broadcast_rows))
+        .unionByName(repeated)
+    )
+    found = {r["check"]: r["n"] for r in checks.collect()}
+    for name in ("state_dim", "race_dim"):
+        if found[name] > MAX_CODE_TABLE_ROWS:
+            raise LookupTableError(f"{name} has more than {MAX_CODE_TABLE_ROWS} rows; it is not a code table")
+    if found["repeated_places"]:
+        require_unique_places(sources.gazetteer)
+    return replace(sources, checked=True, broadcast_gazetteer=found["gazetteer"] <= max_broadcast_rows)
+
+
 def usable_places(gazetteer: DataFrame) -> DataFrame:
     """Gazetteer rows that can place an incident: both coordinates present."""
     return gazetteer.where(

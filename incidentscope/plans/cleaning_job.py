@@ -31,7 +31,8 @@ class CleanJobOutput:
 def run_clean_job(spark: SparkSession, sources: IncidentSources, out_dir: str) -> CleanJobOutput:
     """Clean ``sources`` into ``out_dir``, replacing what a previous run wrote there."""
     ensure_settings(spark)
-    lookups.require_unique_places(sources.gazetteer)
+    if not sources.checked:
+        sources = lookups.preflight(sources)
     out = CleanJobOutput(
         cleaned=os.path.join(out_dir, "cleaned"),
         rejects=os.path.join(out_dir, "rejects"),
@@ -58,9 +59,7 @@ def read_cleaned(spark: SparkSession, path: str, raw_columns: list[str]) -> Data
 def sources_checked(spark: SparkSession, folder: str) -> IncidentSources:
     """Inputs of the cleaning job from ``folder``, with the gazetteer's places checked unique."""
     ensure_settings(spark)
-    sources = incident_sources(spark, folder)
-    lookups.require_unique_places(sources.gazetteer)
-    return sources
+    return lookups.preflight(incident_sources(spark, folder))
 
 
 def cleaned_incidents(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,7 +52,8 @@ def run_csv_clean_job(spark: SparkSession, lines: DataFrame, lookups_from: Incid
                       out_dir: str) -> CsvJobOutput:
     """Parse, profile, clean, geocode, enrich, profile again and save the delivered CSV files."""
     ensure_settings(spark)
-    lookups.require_unique_places(lookups_from.gazetteer)
+    if not lookups_from.checked:
+        lookups_from = lookups.preflight(lookups_from)
     out = CsvJobOutput(*(os.path.join(out_dir, name) for name in CsvJobOutput.__dataclass_fields__))
     csv_lines.classify_lines(lines).write.mode("overwrite").parquet(out.classified)
     classified = spark.read.parquet(out.classified)

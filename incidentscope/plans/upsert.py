@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import re
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -108,8 +109,4 @@ def current_table(spark: SparkSession, table_dir: str, lookups: IncidentSources)
     rows, _ = _raw_versions(spark, table_dir)
     if rows is None:
         raise ValueError(f"no batches merged into {table_dir}")
-    latest = versions.latest_versions(rows)
-    return cleaning.clean_incidents(
-        IncidentSources(raw=latest, gazetteer=lookups.gazetteer, state_dim=lookups.state_dim,
-                        race_dim=lookups.race_dim)
-    )
+    return cleaning.clean_incidents(replace(lookups, raw=versions.latest_versions(rows)))

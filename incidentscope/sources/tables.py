@@ -30,12 +30,19 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class IncidentSources:
-    """The four inputs of the cleaning job."""
+    """The four inputs of the cleaning job.
+
+    ``checked`` is set once one preflight job has verified that the code
+    tables are small and the gazetteer's places unique; ``broadcast_gazetteer``
+    then records whether the gazetteer is small enough to broadcast.
+    """
 
     raw: DataFrame
     gazetteer: DataFrame
     state_dim: DataFrame
     race_dim: DataFrame
+    checked: bool = False
+    broadcast_gazetteer: bool | None = None
 
 
 def incident_sources(spark: SparkSession, folder: str) -> IncidentSources:
