@@ -56,6 +56,12 @@ CLEAN_SCHEMA = T.StructType([
 ])
 
 
+# On read, the parser reports an unquoted empty field as the null marker and a quoted empty
+# field ("") as empty text, but Spark then also nulls any value equal to ``nullValue``. A
+# marker that never occurs in text keeps the two apart.
+READ_NULL_MARKER = "\u0000"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV part files with a header into ``path``, replacing earlier output."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
@@ -77,7 +83,12 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
     Columns absent from the files are null; unnamed and unknown columns are dropped.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("inferSchema", "false")
+        .option("nullValue", READ_NULL_MARKER)
+        .csv(path)
+    )
     present = set(raw.columns)
     cols = []
     for field in schema.fields:

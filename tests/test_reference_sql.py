@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duck_for
-from incidentscope.plans import cleaning_job, cleaning_sql, dashboard, dashboard_sql
+from incidentscope.plans import cleaning_job, cleaning_sql, csv_job, dashboard, dashboard_sql
 
 CASES = {
     "clean_incidents": (cleaning_job.clean_incidents, cleaning_sql.CLEAN_INCIDENTS_SQL),
@@ -58,6 +58,8 @@ CASES = {
     "selection_state_counts": (dashboard.selection_state_counts, dashboard_sql.SELECTION_STATE_COUNTS_SQL),
     "map_points": (dashboard.map_points, dashboard_sql.MAP_POINTS_SQL),
     "filter_year_range": (dashboard.filter_year_range, dashboard_sql.FILTER_YEAR_RANGE_SQL),
+    # The exported files, read back, must equal the cleaned table.
+    "export_clean_csv": (csv_job.export_clean_csv, cleaning_sql.CLEAN_INCIDENTS_SQL),
 }
 
 
@@ -72,5 +74,5 @@ def test_query_matches_reference_sql(name, spark, folder_and_duck):
     folder, con = folder_and_duck
     query, sql = CASES[name]
     # Coordinates filled from the gazetteer may differ by one unit in the third decimal on a rounding tie.
-    tol = 1.5e-3 if name in {"clean_incidents", "backfill_coordinates"} else 1e-6
+    tol = 1.5e-3 if name in {"clean_incidents", "backfill_coordinates", "export_clean_csv"} else 1e-6
     assert_same_rows(query(spark, folder), con, sql, float_tol=tol)
