@@ -106,6 +106,23 @@ def boundary_rows(incidents: DataFrame) -> DataFrame:
     return first.unionByName(last)
 
 
+def boundary_row(incidents: DataFrame, which: str = "first") -> DataFrame:
+    """Date parts of the earliest (``first``) or latest (``last``) incident: a top-1, planned as
+    ``TakeOrderedAndProject`` so each task keeps only its own best row."""
+    order = F.asc("date") if which == "first" else F.desc("date")
+    return incidents.orderBy(order).limit(1).select("year", "month", "day")
+
+
+def sort_by_period(series: DataFrame, column: str = "period_start") -> DataFrame:
+    """Time buckets in time order (never by their text key, which sorts ``2015-10`` before ``2015-2``)."""
+    return series.orderBy(column)
+
+
+def sort_by_count(counts: DataFrame, key: str) -> DataFrame:
+    """Groups by descending count, ties by key."""
+    return counts.orderBy(F.desc("n"), F.asc(key))
+
+
 def distinct_years(incidents: DataFrame) -> DataFrame:
     return incidents.select("year").distinct().select(
         "year", F.format_string("%04d", F.col("year")).alias("year_label")

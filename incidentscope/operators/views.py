@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from incidentscope.functions.dates import (
     iso_text,
+    leading_year,
     month_key,
     month_label,
     month_span,
@@ -180,3 +181,83 @@ def filter_year_range(incidents: DataFrame, start: str, end: str,
     return admitted.agg(F.count(F.lit(1)).alias("n")).select(
         s.alias("start_date"), e.alias("end_date"), "n"
     )
+
+
+def point_layer(incidents: DataFrame, sel: Selection, gender: str) -> DataFrame:
+    """Map points of one gender (one layer of ``map_points``)."""
+    f = sel.filters()
+    return incidents.where(
+        f.combine("date", "state", "race") & (F.col("gender") == F.lit(gender))
+        & (F.lit(sel.genders is None) | F.lit(gender in (sel.genders or ())))
+    ).select("id", "gender", "longitude", "latitude", "is_geocoding_exact", "name", "date", "age", "race_full")
+
+
+def cross_filter(incidents: DataFrame, sel: Selection, cube: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All linked views of one selection: series, race_share, state_counts, points and summary.
+
+    Everything but the map points is a sum over the count cube by (date,
+    year, state, gender, race_full), whose size is bounded by the dimensions;
+    pass a persisted or stored ``cube`` (``count_cube``) to answer many
+    selections from one scan of the incidents. The summary row is
+    (is_empty, start_year, end_year, max_state_count, month_span, allow_month,
+    allow_day), with the years taken from the requested range.
+    """
+    cube = count_cube(incidents) if cube is None else cube
+    f = sel.filters()
+    dsg = f.combine("date", "state", "gender")
+    dsr = f.combine("date", "state", "race")
+    passing = f.all
+
+    def total(cond):
+        return F.sum(F.when(cond, F.col("n")).otherwise(0)).cast("bigint")
+
+    daily = cube.where(passing).groupBy("date").agg(F.sum("n").alias("n"))
+    series = series_from_daily(daily.withColumn("_all", F.lit(0)), F.lit(sel.grain), ["_all"]).drop("_all")
+
+    everything = Window.partitionBy()
+    per_race = cube.groupBy("race_full").agg(total(dsg).alias("n"), total(passing).alias("_pass"))
+    race_share = (
+        per_race.withColumn("_any", F.sum("_pass").over(everything))
+        .withColumn("pct", (F.col("n") * 100.0 / F.sum("n").over(everything)).cast("double"))
+        .where((F.col("n") > 0) & (F.col("_any") > 0))
+        .select("race_full", "n", "pct")
+    )
+    per_state = cube.groupBy("state").agg(
+        F.sum("n").alias("n_all"),
+        total(dsr).alias("n"),
+        total(passing).alias("_pass"),
+        F.min(F.when(passing, F.col("date"))).alias("lo"),
+        F.max(F.when(passing, F.col("date"))).alias("hi"),
+    )
+    state_counts = (
+        per_state.withColumn("_any", F.sum("_pass").over(everything))
+        .where((F.col("n") > 0) & (F.col("_any") > 0))
+        .select("state", "n")
+    )
+    totals = per_state.agg(
+        F.sum("_pass").alias("_pass"), F.max("n").alias("_max_sel"), F.max("n_all").alias("_max_all"),
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+    )
+    span = month_span("lo", "hi").cast("int")
+    allow_month, allow_day = gates(span)
+    summary = totals.select(
+        (F.coalesce(F.col("_pass"), F.lit(0)) == 0).alias("is_empty"),
+        leading_year(F.lit(sel.start)).alias("start_year"),
+        leading_year(F.lit(sel.end)).alias("end_year"),
+        F.when(F.col("_pass") > 0, F.col("_max_sel")).otherwise(F.col("_max_all")).cast("bigint").alias("max_state_count"),
+        span.alias("month_span"),
+        allow_month.alias("allow_month"),
+        allow_day.alias("allow_day"),
+    )
+    return {
+        "series": series,
+        "race_share": race_share,
+        "state_counts": state_counts,
+        "points": map_points(incidents, sel),
+        "summary": summary,
+    }
+
+
+def count_cube(incidents: DataFrame) -> DataFrame:
+    """Incident counts by (date, year, state, gender, race_full); ``year`` follows the date, so it adds no rows."""
+    return incidents.groupBy("date", "year", "state", "gender", "race_full").agg(F.count(F.lit(1)).alias("n"))

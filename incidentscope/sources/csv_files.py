@@ -78,27 +78,60 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return F.trim(text).try_cast(data_type)
 
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8",
+                     null_tokens: tuple[str, ...] = (), keep_unknown: bool = False) -> DataFrame:
     """Read CSV files with a header, binding ``schema``'s columns by header name.
 
-    Columns absent from the files are null; unnamed and unknown columns are dropped.
+    Columns absent from the files are null; unnamed columns are dropped, and
+    unknown named columns too unless ``keep_unknown``. Fields equal to one of
+    ``null_tokens`` (after trimming, for non-text columns) are null.
     """
     raw = (
         spark.read.options(**CSV_OPTIONS)
+        .option("encoding", encoding)
         .option("inferSchema", "false")
         .option("nullValue", READ_NULL_MARKER)
         .csv(path)
     )
     present = set(raw.columns)
+    known = {f.name for f in schema.fields}
     cols = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(_typed(F.col(f"`{field.name}`"), field.dataType).alias(field.name))
+            text = F.col(f"`{field.name}`")
+            if null_tokens:
+                probe = text if isinstance(field.dataType, T.StringType) else F.trim(text)
+                text = F.when(~probe.isin(list(null_tokens)), text)
+            cols.append(_typed(text, field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    if keep_unknown:
+        cols += [F.col(f"`{c}`") for c in raw.columns if c not in known and not c.startswith("_c")]
     return raw.select(*cols)
 
 
+# Field texts a delivered incident file uses for a missing value.
+RAW_NULL_TOKENS = ("", "NA", "N/A", "NULL", "nan")
+
+RAW_SCHEMA = T.StructType(
+    [f for f in CLEAN_SCHEMA.fields if f.name not in ("race_full", "state_full", "gender_binary", "year", "month", "day")]
+)
+RAW_SCHEMA = T.StructType([
+    T.StructField(f.name, T.StringType()) if f.name == "date" else f for f in RAW_SCHEMA.fields
+])
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered incident CSV files (Latin-1, header, standard quoting) as typed raw rows.
+
+    Columns bind by header name in any order; extra named columns pass
+    through as text, an unnamed row-counter column is dropped, and the usual
+    missing-value tokens read as null.
+    """
+    return read_csv_by_name(spark, path, RAW_SCHEMA, encoding="ISO-8859-1",
+                            null_tokens=RAW_NULL_TOKENS, keep_unknown=True)
+
+
 def read_clean_csv(spark: SparkSession, path: str, schema: T.StructType = CLEAN_SCHEMA) -> DataFrame:
     """The cleaned incident table saved as CSV, as typed rows in the cleaned table's layout."""
     return read_csv_by_name(spark, path, schema)

@@ -183,3 +183,22 @@ def test_ingest_matches_brute_force_on_delivered_files(spark, sf001):
     assert got.keys() == expected.keys()
     for key, record in expected.items():
         assert got[key] == record, key
+
+
+def test_read_raw_csv_file(spark):
+    # A delivered file with reordered columns, an unnamed counter, an extra column, missing-value
+    # tokens, booleans in mixed case and a quoted name with an accent; all values are made up.
+    text = (
+        ',state,name,id,date,age,is_geocoding_exact,body_camera,note\n'
+        '0,WA,"Peña ""Jo"", Jr",7,2015-01-02, 53.0 ,True,false,first\n'
+        '1,CA,NA,8,2015-01-03,N/A,FALSE,True,\n'
+    )
+    folder = tempfile.mkdtemp(prefix="incidentscope-rawcsv-")
+    with open(os.path.join(folder, "delivery.csv"), "wb") as out:
+        out.write(text.encode("latin-1"))
+    rows = {r["id"]: r for r in csv_files.read_raw_csv(spark, folder).collect()}
+    first, second = rows[7], rows[8]
+    assert (first["name"], first["state"], first["age"], first["is_geocoding_exact"], first["body_camera"]) == (
+        'Peña "Jo", Jr', "WA", 53.0, True, False)
+    assert first["note"] == "first" and first["race"] is None
+    assert (second["name"], second["age"], second["is_geocoding_exact"], second["note"]) == (None, None, False, None)
