@@ -152,3 +152,9 @@ def map_points(spark: SparkSession, folder: str, sel: Selection = EXAMPLE_SELECT
 def filter_year_range(spark: SparkSession, folder: str, start: str = "2016-02-29", end: str = "2019-12-31",
                       year_lo: int | None = 2017, year_hi: int | None = 2018) -> DataFrame:
     return views.filter_year_range(cleaned_incidents(spark, folder), start, end, year_lo, year_hi)
+
+
+def selection_summary(spark: SparkSession, folder: str, sel: Selection = EXAMPLE_SELECTION) -> DataFrame:
+    """One-row summary of a selection (emptiness, slider years, colour-scale top, grain gates),
+    answered from the count cube like every linked view except the map points."""
+    return views.cross_filter(cleaned_incidents(spark, folder), sel)["summary"]

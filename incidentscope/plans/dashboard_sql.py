@@ -179,3 +179,16 @@ SELECT start_date, end_date,
         WHERE strftime(date, '%Y-%m-%d') BETWEEN start_date AND end_date) AS n
 FROM resolved
 """
+
+SELECTION_SUMMARY_SQL = f"""{_WITH_CLEANED},
+sel AS (SELECT * FROM cleaned WHERE {_ALL}),
+gate AS (SELECT {_SPAN} AS month_span FROM sel)
+SELECT (SELECT count(*) = 0 FROM sel) AS is_empty,
+       2016 AS start_year, 2018 AS end_year,
+       CAST(CASE WHEN EXISTS (SELECT 1 FROM sel)
+            THEN (SELECT max(n) FROM (SELECT state, count(*) AS n FROM cleaned WHERE {_D} AND {_S} GROUP BY state))
+            ELSE (SELECT max(n) FROM (SELECT state, count(*) AS n FROM cleaned GROUP BY state)) END AS BIGINT)
+           AS max_state_count,
+       month_span, coalesce(month_span <= 36, false) AS allow_month, coalesce(month_span <= 12, false) AS allow_day
+FROM gate
+"""

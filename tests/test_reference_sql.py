@@ -58,6 +58,7 @@ CASES = {
     "selection_state_counts": (dashboard.selection_state_counts, dashboard_sql.SELECTION_STATE_COUNTS_SQL),
     "map_points": (dashboard.map_points, dashboard_sql.MAP_POINTS_SQL),
     "filter_year_range": (dashboard.filter_year_range, dashboard_sql.FILTER_YEAR_RANGE_SQL),
+    "selection_summary": (dashboard.selection_summary, dashboard_sql.SELECTION_SUMMARY_SQL),
     # The exported files, read back, must equal the cleaned table.
     "export_clean_csv": (csv_job.export_clean_csv, cleaning_sql.CLEAN_INCIDENTS_SQL),
 }
