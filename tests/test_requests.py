@@ -23,3 +23,12 @@ def test_request_query_matches_brute_force(name, spark, odd, duck_odd):
     query = getattr(requests_job, name)
     sql = getattr(requests_sql, f"{name.upper()}_SQL")
     assert_same_rows(query(spark, odd), duck_odd, sql)
+
+
+def test_shuffle_lookups_match_broadcast_lookups(spark, odd, monkeypatch):
+    from incidentscope.operators import requests as ops
+
+    broadcast = sorted(map(tuple, requests_job.request_series(spark, odd).collect()), key=str)
+    monkeypatch.setattr(ops, "MAX_BROADCAST_PREFIX_CELLS", 0)
+    shuffled = requests_job.request_series(spark, odd)
+    assert sorted(map(tuple, shuffled.collect()), key=str) == broadcast
