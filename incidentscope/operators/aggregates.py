@@ -166,17 +166,13 @@ def geocoding_quality_by_state(annotated: DataFrame) -> DataFrame:
     rows and rejects come from the same scan.
     """
     kept = F.col("reject_reason").isNull()
-
-    def count_if(cond):
-        return F.count_if(cond)
-
     per_state = annotated.groupBy("state").agg(
-        count_if(kept).alias("n"),
-        count_if(kept & (F.col("is_geocoding_exact") == F.lit(False))).alias("inexact"),
-        count_if(kept & F.col("is_geocoding_exact").isNull()).alias("unknown_exactness"),
-        count_if(kept & F.col("backfilled")).alias("backfilled"),
-        count_if(kept & F.col("latitude").isNull()).alias("null_latitude"),
-        count_if(F.col("reject_reason") == F.lit("unresolved_location")).alias("rejected_unresolved"),
+        F.count_if(kept).alias("n"),
+        F.count_if(kept & (F.col("is_geocoding_exact") == F.lit(False))).alias("inexact"),
+        F.count_if(kept & F.col("is_geocoding_exact").isNull()).alias("unknown_exactness"),
+        F.count_if(kept & F.col("backfilled")).alias("backfilled"),
+        F.count_if(kept & F.col("latitude").isNull()).alias("null_latitude"),
+        F.count_if(F.col("reject_reason") == F.lit("unresolved_location")).alias("rejected_unresolved"),
     )
     return per_state.where(F.col("n") > 0)
 

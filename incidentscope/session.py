@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,16 +49,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder path of the checkpoint folder for one job's output."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
-
-
-def _make_counter():
-    n = 0
-    while True:
-        n += 1
-        yield n
+    """A fresh sub-folder path of the checkpoint folder for one job's output.
 
-
-_counter = _make_counter()
+    A random suffix keeps paths unique across processes and machines sharing the folder.
+    """
+    base = checkpoint_dir(spark)
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
