@@ -96,14 +96,20 @@ def date_bounds(incidents: DataFrame) -> DataFrame:
 def boundary_rows(incidents: DataFrame) -> DataFrame:
     """Incidents on the earliest and on the latest date, tagged ``first`` / ``last``.
 
-    The extremes are scalar subqueries, so each side is a filtered scan.
+    Both extremes come from one scalar subquery; one filtered scan then tags
+    each matching row with its side(s), so a single-day table yields each row twice.
     """
     cols = ["id", "received_at", "date", "year", "month", "day"]
-    lo = incidents.agg(F.min("date")).scalar()
-    hi = incidents.agg(F.max("date")).scalar()
-    first = incidents.where(F.col("date") == lo).select(F.lit("first").alias("side"), *cols)
-    last = incidents.where(F.col("date") == hi).select(F.lit("last").alias("side"), *cols)
-    return first.unionByName(last)
+    extremes = incidents.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
+    with_extremes = incidents.withColumn("_ext", extremes)
+    lo, hi = F.col("_ext.lo"), F.col("_ext.hi")
+    sides = F.filter(
+        F.array(F.when(F.col("date") == lo, F.lit("first")), F.when(F.col("date") == hi, F.lit("last"))),
+        lambda x: x.isNotNull(),
+    )
+    return with_extremes.where((F.col("date") == lo) | (F.col("date") == hi)).select(
+        F.explode(sides).alias("side"), *cols
+    )
 
 
 def boundary_row(incidents: DataFrame, which: str = "first") -> DataFrame:

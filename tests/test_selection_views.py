@@ -145,3 +145,11 @@ def test_shares_add_up_to_one_hundred(spark):
     for r in aggregates.state_race_shares(df).collect():
         per_state[r["state"]] = per_state.get(r["state"], 0.0) + r["pct"]
     assert all(abs(v - 100.0) < 1e-9 for v in per_state.values())
+
+
+def test_boundary_rows_single_day_counts_each_row_per_side(spark):
+    df = incidents(spark, [("2015-01-01", "WA", "M", "White"), ("2015-01-01", "CA", "F", "White")])
+    sides = sorted(r["side"] for r in aggregates.boundary_rows(df).collect())
+    assert sides == ["first", "first", "last", "last"]
+    top = aggregates.boundary_row(df, "last").first()
+    assert (top["year"], top["month"], top["day"]) == (2015, 1, 1)
