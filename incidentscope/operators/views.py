@@ -171,12 +171,15 @@ def filter_year_range(incidents: DataFrame, start: str, end: str,
                       year_lo: int | None, year_hi: int | None) -> DataFrame:
     """Resolved (start_date, end_date) text and the number of incidents it admits.
 
-    The data's extent enters as scalar subqueries; the count is one filtered scan.
+    The data's extent enters as one scalar subquery; the count is one filtered scan.
     """
-    lo_text = incidents.agg(iso_text(F.min("date"))).scalar()
-    hi_text = incidents.agg(iso_text(F.max("date"))).scalar()
-    lit_year = (lambda y: F.lit(y).cast("int"))
-    s, e = resolve_year_range(F.lit(start), F.lit(end), lit_year(year_lo), lit_year(year_hi), lo_text, hi_text)
+    extent = incidents.agg(F.struct(
+        iso_text(F.min("date")).alias("lo"), iso_text(F.max("date")).alias("hi")
+    )).scalar()
+    s, e = resolve_year_range(
+        F.lit(start), F.lit(end), F.lit(year_lo).cast("int"), F.lit(year_hi).cast("int"),
+        extent.getField("lo"), extent.getField("hi"),
+    )
     admitted = incidents.where(iso_text("date").between(s, e))
     return admitted.agg(F.count(F.lit(1)).alias("n")).select(
         s.alias("start_date"), e.alias("end_date"), "n"
