@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from incidentscope.llm import (
     byte_bpe,
+    decontamination,
     exact_search,
     language,
     perspectives,
@@ -82,3 +83,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups documents that share at least 85 % of their four-word shingles."""
     return similar_sets.similar_components(read_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the best match for each pair."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
