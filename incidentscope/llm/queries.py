@@ -12,13 +12,15 @@ from incidentscope.llm import (
     decontamination,
     exact_search,
     language,
+    language_model,
     perspectives,
     quality,
     similar_sets,
     token_counts,
     token_files,
+    word_scores,
 )
-from incidentscope.llm.encoding import read_tokenizer
+from incidentscope.llm.encoding import load_tokenizer, read_tokenizer
 from incidentscope.session import scratch_path
 from incidentscope.sources.tables import read_table
 
@@ -88,3 +90,23 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, with the best match for each pair."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores every document by a language model and by word frequencies, learnt from four fifths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    tokenizer = read_tokenizer(None, "byte_bpe_50k.json")
+    vocabulary = load_tokenizer(tokenizer).get_vocab_size()
+    end_id = vocabulary - 1
+
+    ids, words = scratch_path(spark, "document-ids"), scratch_path(spark, "word-counts")
+    language_model.encode_ids(docs, tokenizer).select("doc_id", "ids").write.parquet(ids)
+    encoded = spark.read.parquet(ids)
+    model = language_model.fit_language_model(encoded.where(~held_out), vocabulary, end_id)
+    scores = language_model.score_language(encoded, model, end_id).select("doc_id", "score")
+
+    training = docs.where(~held_out)
+    word_scores.count_words(training).write.parquet(words)
+    base = word_scores.score_words(docs, spark.read.parquet(words), training.count())
+    return base.join(scores, "doc_id").select("doc_id", held_out.alias("held_out"), *base.columns[1:], "score")
