@@ -17,7 +17,7 @@ import numpy as np
 BLOCK = 32
 SIZE = 16
 SINGLE = 96
-GROUPS = 32
+GROUPS = 160
 CLASSES = SINGLE + GROUPS
 HIDDEN = np.float32(-1e9)
 
@@ -102,7 +102,7 @@ def _attend(w: dict[str, np.ndarray], inputs: np.ndarray, begins: np.ndarray) ->
 
 
 def train_attention(
-    counts: np.ndarray, spans: list[np.ndarray], end_id: int, epochs: int = 5, batch: int = 256, rate: float = 0.05
+    counts: np.ndarray, spans: list[np.ndarray], end_id: int, epochs: int = 5, batch: int = 256, rate: float = 0.15
 ) -> AttentionModel:
     """Fit to ``spans`` of token ids; ``counts`` holds how often each token occurs in the whole corpus."""
     rng = np.random.default_rng(5)
