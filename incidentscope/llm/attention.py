@@ -20,6 +20,7 @@ SINGLE = 96
 GROUPS = 160
 CLASSES = SINGLE + GROUPS
 HIDDEN = np.float32(-1e9)
+SAFE = 60
 
 
 @dataclass(frozen=True)
@@ -168,6 +169,7 @@ def score_texts(model: AttentionModel, ids: np.ndarray, starts: np.ndarray, end_
     """The natural logarithm of each text's probability, its end included."""
     inputs, targets, begins, text = to_blocks(ids, starts, end_id)
     total = np.zeros(len(starts) - 1)
+    ones = np.ones(CLASSES, np.float32)
     for first in range(0, len(inputs), batch):
         # One more block in front gives the first one its context.
         low = max(0, first - 1)
@@ -176,9 +178,12 @@ def score_texts(model: AttentionModel, ids: np.ndarray, starts: np.ndarray, end_
         logits += model.weights["bias"]
         y = targets[first : first + batch]
         found = np.take_along_axis(logits, model.token_class[y][..., None], 2)[..., 0]
-        top = logits.max(axis=2, keepdims=True)
-        logits -= top
+        # Logits are small enough to do without each row's maximum, unless they are extreme.
+        if np.abs(logits).max() > SAFE:
+            top = logits.max(axis=2, keepdims=True)
+            logits -= top
+            found -= top[..., 0]
         np.exp(logits, out=logits)
-        found += model.token_score[y] - top[..., 0] - np.log(logits.sum(axis=2))
+        found += model.token_score[y] - np.log(logits @ ones)
         total += np.bincount(text[first : first + batch], np.where(y >= 0, found, 0).sum(axis=1), len(total))
     return total
