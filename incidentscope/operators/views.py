@@ -112,8 +112,9 @@ def adaptive_series(incidents: DataFrame, sel: Selection, grain: str | None = No
 def selection_race_shares(incidents: DataFrame, sel: Selection) -> DataFrame:
     """Race pie: counts per label under D, S and G (race drill-down ignored); empty if nothing passes all four."""
     f = sel.filters()
-    per_race = incidents.groupBy("race_full").agg(
-        F.count_if(f.combine("date", "state", "gender")).alias("n"),
+    # Rows that pass all four filters are among those counted, so the scan can drop the others.
+    per_race = incidents.where(f.combine("date", "state", "gender")).groupBy("race_full").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(f.all).alias("_pass"),
     )
     everything = Window.partitionBy()
@@ -126,8 +127,8 @@ def selection_race_shares(incidents: DataFrame, sel: Selection) -> DataFrame:
 def selection_state_counts(incidents: DataFrame, sel: Selection) -> DataFrame:
     """Choropleth: counts per state under D, S and R (gender ignored); empty if nothing passes all four."""
     f = sel.filters()
-    per_state = incidents.groupBy("state").agg(
-        F.count_if(f.combine("date", "state", "race")).alias("n"),
+    per_state = incidents.where(f.combine("date", "state", "race")).groupBy("state").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(f.all).alias("_pass"),
     )
     any_pass = F.sum("_pass").over(Window.partitionBy())

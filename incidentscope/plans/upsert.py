@@ -2,14 +2,15 @@
 
 Layout under a table folder:
 
-* ``deltas/batch=<n>``: each delivered batch, stored as it arrived. Storing a
-  batch overwrites only its own folder, so re-running it changes nothing, and
-  a stopped run resumes with the first batch that has no folder yet.
-* ``base/upto=<n>``: a compacted snapshot holding the latest raw version of
-  every id from all batches up to ``n``.
+* ``deltas/<folder>``: each delivered batch, stored as it arrived.
+* ``base/<folder>``: a compacted snapshot holding the latest raw version of every id.
+* ``commits``: a log with one row for each batch and the folder that holds it. A folder counts
+  only once it is logged, so a write that stopped halfway is ignored and done again. Compaction
+  logs the new base for every batch it contains; batches that arrive later, whatever their
+  number, keep their own folders until the next compaction.
 
 The current table is computed on read: the latest version per id (greatest
-``received_at``) over the newest base and the later deltas, then cleaned. An
+``received_at``) over all logged folders, then cleaned. An
 older version can never replace a newer one, whatever the batch order, and
 an id whose latest version fails cleaning is absent even if an older version
 passed. Writes cost one batch; reads and compaction cost one aggregation by
@@ -18,8 +19,10 @@ id with partial (map-side) combining.
 
 from __future__ import annotations
 
+import functools
 import os
-import re
+import time
+import uuid
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
@@ -29,37 +32,36 @@ from pyspark.sql import functions as F
 from incidentscope.operators import cleaning, versions
 from incidentscope.sources.tables import IncidentSources
 
-_BATCH = re.compile(r"/batch=(\d+)/")
-_BASE = re.compile(r"/upto=(\d+)/")
+_COMMITS = "batch long, folder string, number long"
 
 
-def _deltas(table_dir: str) -> str:
-    return os.path.join(table_dir, "deltas")
-
-
-def _bases(table_dir: str) -> str:
-    return os.path.join(table_dir, "base")
-
-
-def _ids_in(spark: SparkSession, folder: str, pattern: re.Pattern) -> set[int]:
-    """Ids of the committed sub-folders of ``folder`` (a sub-folder counts once it holds data files)."""
+def _commits(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The folder that holds each committed batch, from the log's latest row for it."""
     try:
-        files = spark.read.parquet(folder).inputFiles()
+        log = spark.read.schema(_COMMITS).parquet(os.path.join(table_dir, "commits"))
     except AnalysisException as err:
-        # A missing or still empty folder holds no committed sub-folders.
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return set()
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return {}
         raise
-    return {int(m.group(1)) for f in files if (m := pattern.search(f))}
+    latest = log.groupBy("batch").agg(F.max_by("folder", "number").alias("folder"))
+    return {r.batch: r.folder for r in latest.collect()}
+
+
+def _commit(spark: SparkSession, table_dir: str, batches: list[int], folder: str) -> None:
+    """Log ``folder`` as the holder of ``batches``, in one file, which appears as a whole."""
+    rows = [(b, folder, time.time_ns()) for b in batches]
+    spark.createDataFrame(rows, _COMMITS).coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "commits"))
 
 
 def merged_batches(spark: SparkSession, table_dir: str) -> set[int]:
-    return _ids_in(spark, _deltas(table_dir), _BATCH)
+    return set(_commits(spark, table_dir))
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Store delivery ``batch_id``; storing the same batch again replaces it."""
-    batch.write.mode("overwrite").parquet(os.path.join(_deltas(table_dir), f"batch={batch_id}"))
+    """Store delivery ``batch_id``; storing it again before it is compacted replaces it."""
+    folder = f"deltas/{batch_id}-{uuid.uuid4().hex}"
+    batch.write.parquet(os.path.join(table_dir, folder))
+    _commit(spark, table_dir, [batch_id], folder)
 
 
 def merge_batches(spark: SparkSession, table_dir: str, batches: list[tuple[int, DataFrame]]) -> list[int]:
@@ -73,40 +75,27 @@ def merge_batches(spark: SparkSession, table_dir: str, batches: list[tuple[int,
     return stored
 
 
-def _raw_versions(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
-    """Raw rows of the newest base and of the deltas after it, and the base's last batch id."""
-    bases = _ids_in(spark, _bases(table_dir), _BASE)
-    upto = max(bases) if bases else -1
-    parts = []
-    if bases:
-        parts.append(spark.read.parquet(os.path.join(_bases(table_dir), f"upto={upto}")))
-    if merged_batches(spark, table_dir):
-        deltas = spark.read.parquet(_deltas(table_dir))
-        parts.append(deltas.where(F.col("batch") > upto).drop("batch"))
-    if not parts:
-        return None, upto
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows, upto
+def _raw_versions(spark: SparkSession, table_dir: str, folders: set[str]) -> DataFrame | None:
+    """Raw rows of all ``folders``."""
+    parts = [spark.read.parquet(os.path.join(table_dir, f)) for f in sorted(folders)]
+    return functools.reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def compact(spark: SparkSession, table_dir: str) -> int | None:
-    """Fold every merged batch into a new base snapshot; returns its last batch id."""
-    done = merged_batches(spark, table_dir)
-    if not done:
+    """Fold every merged batch into a new base snapshot; returns the greatest batch id in it."""
+    held = _commits(spark, table_dir)
+    rows = _raw_versions(spark, table_dir, set(held.values()))
+    if rows is None:
         return None
-    rows, _ = _raw_versions(spark, table_dir)
-    upto = max(done)
-    versions.latest_versions(rows).write.mode("overwrite").parquet(
-        os.path.join(_bases(table_dir), f"upto={upto}")
-    )
-    return upto
+    folder = f"base/{uuid.uuid4().hex}"
+    versions.latest_versions(rows).write.parquet(os.path.join(table_dir, folder))
+    _commit(spark, table_dir, sorted(held), folder)
+    return max(held)
 
 
 def current_table(spark: SparkSession, table_dir: str, lookups: IncidentSources) -> DataFrame:
     """The cleaned table keyed by id: each id's latest version, if that version passes cleaning."""
-    rows, _ = _raw_versions(spark, table_dir)
+    rows = _raw_versions(spark, table_dir, set(_commits(spark, table_dir).values()))
     if rows is None:
         raise ValueError(f"no batches merged into {table_dir}")
     return cleaning.clean_incidents(replace(lookups, raw=versions.latest_versions(rows)))

@@ -13,6 +13,9 @@ case for booleans.
 
 from __future__ import annotations
 
+import functools
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,11 +63,13 @@ CLEAN_SCHEMA = T.StructType([
 # field ("") as empty text, but Spark then also nulls any value equal to ``nullValue``. A
 # marker that never occurs in text keeps the two apart.
 READ_NULL_MARKER = "\u0000"
+# Text may hold line breaks, so a file is read by one task; this bounds its size.
+MAX_FILE_ROWS = 500_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV part files with a header into ``path``, replacing earlier output."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=MAX_FILE_ROWS).csv(path)
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
@@ -78,6 +83,15 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return F.trim(text).try_cast(data_type)
 
 
+def _files_by_header(spark: SparkSession, path: str, encoding: str) -> list[list[str]]:
+    """The files below ``path``, those with the same header line together."""
+    lines = spark.read.option("encoding", encoding).text(path).where("_metadata.file_block_start = 0")
+    lines = lines.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), "value")
+    headers = lines.groupBy("file").agg(F.min(F.struct("at", "value")).alias("first"))
+    # Paths come percent-encoded, but are read as they are.
+    return [[unquote(f) for f in r.files] for r in headers.groupBy("first.value").agg(F.collect_list("file").alias("files")).collect()]
+
+
 def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8",
                      null_tokens: tuple[str, ...] = (), keep_unknown: bool = False) -> DataFrame:
     """Read CSV files with a header, binding ``schema``'s columns by header name.
@@ -86,12 +100,21 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, encod
     unknown named columns too unless ``keep_unknown``. Fields equal to one of
     ``null_tokens`` (after trimming, for non-text columns) are null.
     """
+    layouts = _files_by_header(spark, path, encoding) or [[path]]
+    parts = [_read_layout(spark, files, schema, encoding, null_tokens, keep_unknown) for files in layouts]
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _read_layout(spark: SparkSession, files: list[str], schema: T.StructType, encoding: str,
+                 null_tokens: tuple[str, ...], keep_unknown: bool) -> DataFrame:
+    """Files of one header as rows of ``schema``."""
     raw = (
         spark.read.options(**CSV_OPTIONS)
         .option("encoding", encoding)
         .option("inferSchema", "false")
         .option("nullValue", READ_NULL_MARKER)
-        .csv(path)
+        .option("multiLine", "true")
+        .csv(files)
     )
     present = set(raw.columns)
     known = {f.name for f in schema.fields}

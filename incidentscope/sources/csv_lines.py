@@ -25,7 +25,7 @@ from incidentscope.operators.lookups import bounded_row_count
 # One field: quoted (inner quotes doubled) or unquoted without commas and quotes.
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
 # A whole record, written with a leading comma so every field follows one.
-_RECORD = rf"^(?:,{_FIELD})+$"
+_RECORD = rf"^(?:,{_FIELD})++$"
 _FIELD_AFTER_COMMA = rf",({_FIELD})"
 
 # Typed columns of an incident record; every other known column is text.

@@ -79,3 +79,23 @@ def test_compaction_keeps_the_table(spark, lookups_only):
     upsert.merge_batches(spark, table, [(3, batch(spark, [record(2, "b3", 3)]))])
     assert before == {1: "a2", 2: "b1"}
     assert names(upsert.current_table(spark, table, lookups_only)) == {1: "a2", 2: "b3"}
+
+
+def test_late_lower_numbered_batch_is_kept_after_compaction(spark, lookups_only):
+    table = os.path.join(tempfile.mkdtemp(prefix="incidentscope-upsert-"), "t")
+    upsert.merge_batches(spark, table, [(1, batch(spark, [record(1, "a", 1)])), (3, batch(spark, [record(3, "c", 1)]))])
+    upsert.compact(spark, table)
+    assert upsert.merge_batches(spark, table, [(2, batch(spark, [record(2, "b", 1)]))]) == [2]
+    assert names(upsert.current_table(spark, table, lookups_only)) == {1: "a", 2: "b", 3: "c"}
+
+
+def test_half_written_batch_and_base_are_ignored_and_redone(spark, lookups_only):
+    table = os.path.join(tempfile.mkdtemp(prefix="incidentscope-upsert-"), "t")
+    whole = batch(spark, [record(1, "a", 1), record(2, "b", 1)])
+    # What a job leaves that stopped before it logged its folder.
+    whole.limit(1).write.parquet(os.path.join(table, "deltas", "1-stopped"))
+    assert upsert.merge_batches(spark, table, [(1, whole)]) == [1]
+    whole.limit(1).write.parquet(os.path.join(table, "base", "stopped"))
+    assert names(upsert.current_table(spark, table, lookups_only)) == {1: "a", 2: "b"}
+    upsert.compact(spark, table)
+    assert names(upsert.current_table(spark, table, lookups_only)) == {1: "a", 2: "b"}
