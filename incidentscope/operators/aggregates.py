@@ -194,18 +194,19 @@ def approx_distinct_cities_by_state(incidents: DataFrame, rsd: float = 0.01) ->
 def filter_domains(incidents: DataFrame, min_count: int = 0) -> DataFrame:
     """Valid filter values as (dimension, value) text pairs, from one scan.
 
-    Each row contributes one (dimension, value) pair per dimension; the
-    pairs are counted with partial aggregation, so at most one row per
-    distinct value per task reaches the shuffle. Dates are kept only to find
-    the two extremes over the (calendar-bounded) set of distinct days.
+    Incidents are first counted per (date, state, gender), a table bounded by
+    the dimensions; only its rows are turned into one (dimension, value) pair
+    per dimension. Dates are kept only to find the two extremes over the
+    (calendar-bounded) set of distinct days.
     """
     pairs = F.explode(F.array(
-        F.struct(F.lit("year").alias("dimension"), F.format_string("%04d", F.col("year")).alias("value")),
+        F.struct(F.lit("year").alias("dimension"), F.format_string("%04d", F.year("date")).alias("value")),
         F.struct(F.lit("gender").alias("dimension"), F.col("gender").alias("value")),
         F.struct(F.lit("state").alias("dimension"), F.col("state").alias("value")),
         F.struct(F.lit("date").alias("dimension"), iso_text("date").alias("value")),
     ))
-    counts = incidents.select(pairs.alias("p")).select("p.*").groupBy("dimension", "value").agg(n_rows())
+    cells = count_by(incidents, "date", "state", "gender")
+    counts = cells.select(pairs.alias("p"), "n").groupBy("p.dimension", "p.value").agg(F.sum("n").alias("n"))
     by_dim = Window.partitionBy("dimension")
     ranked = counts.withColumn("_lo", F.min("value").over(by_dim)).withColumn("_hi", F.max("value").over(by_dim))
     is_date = F.col("dimension") == F.lit("date")

@@ -29,7 +29,6 @@ from incidentscope.functions.dates import parse_iso_date
 from incidentscope.functions.geo import is_missing, place_key, round_coordinate
 from incidentscope.operators.lookups import (
     MAX_BROADCAST_GAZETTEER_ROWS,
-    broadcast_code_table,
     lookup_join,
     usable_places,
 )
@@ -95,10 +94,9 @@ def derive_date_parts(raw: DataFrame) -> DataFrame:
     )
 
 
-def _with_place(raw: DataFrame, state_dim: DataFrame, checked: bool = False) -> DataFrame:
+def _with_place(raw: DataFrame, state_dim: DataFrame) -> DataFrame:
     """Adds ``state_full`` and, for rows that must be geocoded, the ``place`` key."""
-    states = broadcast_code_table(state_dim.select("state", "state_full"), "state_dim", checked=checked)
-    with_state = raw.join(states, on="state", how="left")
+    with_state = raw.join(state_dim.select("state", "state_full"), on="state", how="left")
     needs = has_name_and_age() & has_known_gender() & F.col("longitude").isNull()
     return with_state.withColumn("_needs_geo", needs).withColumn(
         "place", F.when(needs, place_key("city", "state_full"))
@@ -115,7 +113,7 @@ def rows_needing_geocode(raw: DataFrame, state_dim: DataFrame) -> DataFrame:
 
 
 def _geocoded(raw: DataFrame, sources: IncidentSources, max_broadcast_rows: int) -> DataFrame:
-    keyed = _with_place(raw, sources.state_dim, sources.checked)
+    keyed = _with_place(raw, sources.state_dim)
     return lookup_join(keyed, usable_places(sources.gazetteer), "place", max_broadcast_rows,
                        broadcast=sources.broadcast_gazetteer)
 
@@ -135,7 +133,7 @@ def annotate_incidents(
     """
     raw = sources.raw if raw is None else raw
     raw_columns = raw.columns
-    races = broadcast_code_table(sources.race_dim.select("race", "race_full"), "race_dim", checked=sources.checked)
+    races = sources.race_dim.select("race", "race_full")
 
     located = _geocoded(raw, sources, max_broadcast_rows)
     race_key = F.coalesce(F.col("race"), F.lit(CATEGORY_DEFAULTS["race"]))
@@ -235,8 +233,7 @@ def unresolved_places(sources: IncidentSources, **kwargs) -> DataFrame:
         .groupBy("city", "state")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    states = broadcast_code_table(sources.state_dim.select("state", "state_full"), "state_dim",
-                                  checked=sources.checked)
+    states = sources.state_dim.select("state", "state_full")
     listed = sources.gazetteer.select("place").distinct().withColumn("in_gazetteer", F.lit(True))
     keyed = failed.join(states, on="state", how="left").withColumn("place", place_key("city", "state_full"))
     return keyed.join(listed, on="place", how="left").select(

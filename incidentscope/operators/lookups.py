@@ -1,7 +1,7 @@
 """Code tables, the gazetteer, and the size-checked lookup join.
 
-The state and race code tables are small and fixed, so they are broadcast
-after a row-count check. The gazetteer grows with the data (roughly with the
+The state and race code tables are small, so Spark broadcasts them by their size
+in plain joins. The gazetteer grows with the data (roughly with the
 square root of the incident volume): it is broadcast only while its row count
 stays under a bound, and otherwise joined by a shuffle in which only the rows
 that need a lookup take part, so the many rows without a key neither move nor
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from incidentscope.sources.tables import IncidentSources
 
-# Largest code table broadcast without question; both shipped tables are far smaller.
-MAX_CODE_TABLE_ROWS = 10_000
 # Largest gazetteer broadcast to every task (about 100 bytes a row in memory).
 MAX_BROADCAST_GAZETTEER_ROWS = 1_000_000
 
@@ -27,19 +25,6 @@ class LookupTableError(ValueError):
     """A lookup table breaks an assumption the cleaning job depends on."""
 
 
-def bounded_row_count(df: DataFrame, bound: int) -> int:
-    """Rows of ``df``, counting no further than ``bound + 1``."""
-    return df.limit(bound + 1).count()
-
-
-def broadcast_code_table(table: DataFrame, name: str, max_rows: int = MAX_CODE_TABLE_ROWS,
-                         checked: bool = False) -> DataFrame:
-    """Broadcast hint for a code table whose size has been checked (here, unless ``checked``)."""
-    if not checked and bounded_row_count(table, max_rows) > max_rows:
-        raise LookupTableError(f"{name} has more than {max_rows} rows; it is not a code table")
-    return F.broadcast(table)
-
-
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -55,7 +40,7 @@ def lookup_join(
     skewed key's partition. ``broadcast`` passes a size verdict made earlier.
     """
     if broadcast is None:
-        broadcast = bounded_row_count(lookup, max_broadcast_rows) <= max_broadcast_rows
+        broadcast = lookup.count() <= max_broadcast_rows
     if broadcast:
         return facts.join(F.broadcast(lookup), on=key, how="left")
     keyed = facts.where(F.col(key).isNotNull()).join(lookup, on=key, how="left")
@@ -100,29 +85,13 @@ def preflight(sources: IncidentSources,
               max_broadcast_rows: int = MAX_BROADCAST_GAZETTEER_ROWS) -> IncidentSources:
     """Check the lookups in one small job; returns the sources marked as checked.
 
-    Refuses code tables beyond ``MAX_CODE_TABLE_ROWS`` and a gazetteer whose
-    places repeat, and records whether the gazetteer may be broadcast.
+    Refuses a gazetteer whose places repeat, and records whether it may be broadcast.
     """
-    def bounded(df, name, bound):
-        return df.limit(bound + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("check"), "n")
-
-    repeated = (
-        sources.gazetteer.groupBy("place").count().where(F.col("count") > 1).limit(1)
-        .agg(F.count(F.lit(1)).alias("n")).select(F.lit("repeated_places").alias("check"), "n")
-    )
-    checks = (
-        bounded(sources.state_dim, "state_dim", MAX_CODE_TABLE_ROWS)
-        .unionByName(bounded(sources.race_dim, "race_dim", MAX_CODE_TABLE_ROWS))
-        .unionByName(bounded(sources.gazetteer, "gazetteer", max_broadcast_rows))
-        .unionByName(repeated)
-    )
-    found = {r["check"]: r["n"] for r in checks.collect()}
-    for name in ("state_dim", "race_dim"):
-        if found[name] > MAX_CODE_TABLE_ROWS:
-            raise LookupTableError(f"{name} has more than {MAX_CODE_TABLE_ROWS} rows; it is not a code table")
-    if found["repeated_places"]:
+    places = sources.gazetteer.groupBy("place").count()
+    found = places.agg(F.sum("count").alias("rows"), F.max("count").alias("most")).first()
+    if (found["most"] or 0) > 1:
         require_unique_places(sources.gazetteer)
-    return replace(sources, checked=True, broadcast_gazetteer=found["gazetteer"] <= max_broadcast_rows)
+    return replace(sources, checked=True, broadcast_gazetteer=(found["rows"] or 0) <= max_broadcast_rows)
 
 
 def usable_places(gazetteer: DataFrame) -> DataFrame:
@@ -137,8 +106,8 @@ def decode_codes(raw: DataFrame, state_dim: DataFrame, race_dim: DataFrame) -> D
 
     The race is looked up after a null race became ``unknown``.
     """
-    races = broadcast_code_table(race_dim.select("race", "race_full"), "race_dim")
-    states = broadcast_code_table(state_dim.select("state", "state_full"), "state_dim")
+    races = race_dim.select("race", "race_full")
+    states = state_dim.select("state", "state_full")
     keyed = raw.select(
         "id", "received_at", "race", "state",
         F.coalesce(F.col("race"), F.lit("unknown")).alias("_race_key"),

@@ -172,7 +172,8 @@ def filter_year_range(incidents: DataFrame, start: str, end: str,
                       year_lo: int | None, year_hi: int | None) -> DataFrame:
     """Resolved (start_date, end_date) text and the number of incidents it admits.
 
-    The data's extent enters as one scalar subquery; the count is one filtered scan.
+    The data's extent enters as one scalar subquery and shapes only the returned text: clamping
+    a range to the data never changes which rows it admits, so the scan filters by the literal range.
     """
     extent = incidents.agg(F.struct(
         iso_text(F.min("date")).alias("lo"), iso_text(F.max("date")).alias("hi")
@@ -181,7 +182,9 @@ def filter_year_range(incidents: DataFrame, start: str, end: str,
         F.lit(start), F.lit(end), F.lit(year_lo).cast("int"), F.lit(year_hi).cast("int"),
         extent.getField("lo"), extent.getField("hi"),
     )
-    admitted = incidents.where(iso_text("date").between(s, e))
+    if year_lo is not None and year_hi is not None:
+        start, end = f"{year_lo}{start[4:]}", f"{year_hi}{end[4:]}"
+    admitted = incidents.where(Selection(start, end).filters().date)
     return admitted.agg(F.count(F.lit(1)).alias("n")).select(
         s.alias("start_date"), e.alias("end_date"), "n"
     )

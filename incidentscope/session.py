@@ -35,16 +35,21 @@ def ensure_settings(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset
-    (a local test session) does it create a fresh temporary folder and set it.
+    Reads ``spark.checkpoint.dir`` from the session, then the folder the application
+    set on the context, which is never replaced. A local session without either gets a
+    fresh temporary folder; on a cluster that folder would not be shared, so it is an error.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
+    context = spark.sparkContext
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured and not current:
+        context.setCheckpointDir(configured)
+    if configured or current:
+        return configured or current
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="incidentscope-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    context.setCheckpointDir(local)
     return local
 
 

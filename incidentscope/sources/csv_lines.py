@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incidentscope.operators.lookups import bounded_row_count
 
 # One field: quoted (inner quotes doubled) or unquoted without commas and quotes.
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
@@ -119,7 +118,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every data line (line_no > 1) with its parsed columns and ``reason`` (null when it parses)."""
     headers = file_headers(lines)
-    if bounded_row_count(headers, MAX_BROADCAST_FILES) <= MAX_BROADCAST_FILES:
+    if headers.count() <= MAX_BROADCAST_FILES:
         headers = F.broadcast(headers)
     text = F.decode("line", "ISO-8859-1")
     data = lines.where(F.col("line_no") > 1).select(

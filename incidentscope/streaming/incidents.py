@@ -12,8 +12,8 @@ checkpoint this gives exactly-once output.
 * ``start_daily_state_counts`` keeps counts per (incident date, state). Late
   records must still count, so there is no watermark; the state is bounded by
   the calendar times the states, not by the number of records.
-* ``start_request_summaries`` answers each arriving request against a static
-  cleaned table through the precomputed prefix table.
+* ``start_request_summaries`` answers each arriving request against the count cube
+  of a cleaned table and its precomputed prefix table.
 """
 
 from __future__ import annotations
@@ -63,13 +63,15 @@ VIEW_REQUEST_SCHEMA = T.StructType([
 ])
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder``, oldest first, ``files_per_batch`` per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_arrivals(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files arriving in ``folder``, oldest first.
+
+    A micro-batch takes all files that have arrived, or at most ``files_per_batch`` of them.
+    """
+    stream = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(folder)
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -148,21 +150,23 @@ def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_request_summaries(
     spark: SparkSession,
     arrivals: DataFrame,
-    incidents: DataFrame,
+    cube: DataFrame,
     prefix: DataFrame,
     out_dir: str,
     checkpoint_location: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Answer each arriving request once, against a static cleaned table and its prefix table.
+    """Answer each arriving request once, against a count cube and its prefix table.
 
-    ``incidents`` and ``prefix`` should be stored tables (written or
-    checkpointed), so each micro-batch only reads them.
+    ``cube`` and ``prefix`` should be stored tables (written or
+    checkpointed), so each micro-batch only reads them
+    and never meets an incident row.
     """
     ensure_settings(spark)
+    broadcast = requests.broadcastable(prefix)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        requests.request_summary(batch, incidents, prefix).write.mode("overwrite").parquet(
+        requests.request_summary(batch, cube, prefix, broadcast).write.mode("overwrite").parquet(
             _batch_path(out_dir, batch_id)
         )
 

@@ -9,7 +9,7 @@ import tempfile
 
 import pytest
 
-from incidentscope.operators import selection
+from incidentscope.operators import selection, views
 from incidentscope.plans import cleaning_job, dashboard
 from incidentscope.plans.cleaning_job import read_cleaned, run_clean_job, sources_checked
 
@@ -54,3 +54,14 @@ def test_selection_prunes_year_partitions_and_pushes_the_date_filter(spark, clea
     assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan
     pushed = plan.split("PushedFilters:")[1].splitlines()[0]
     assert "date" in pushed and "state" in pushed
+
+
+@pytest.mark.parametrize("query", [
+    lambda t, s: views.selection_race_shares(t, s),
+    lambda t, s: views.selection_state_counts(t, s),
+    lambda t, s: views.filter_year_range(t, s.start, s.end, 2017, 2018),
+], ids=["race shares", "state counts", "year range"])
+def test_views_of_a_stored_table_prune_years(spark, cleaned_path, query):
+    stored = read_cleaned(spark, *cleaned_path)
+    plan = plan_text(query(stored, selection.Selection("2016-01-01", "2016-06-30", ("CA", "TX"), ("M", "F"))))
+    assert "PartitionFilters: [isnotnull(year" in plan

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck_for
+from incidentscope.operators import requests as ops
 from incidentscope.plans import requests_job, requests_sql
 
 NAMES = [
@@ -26,9 +28,58 @@ def test_request_query_matches_brute_force(name, spark, odd, duck_odd):
 
 
 def test_shuffle_lookups_match_broadcast_lookups(spark, odd, monkeypatch):
-    from incidentscope.operators import requests as ops
-
     broadcast = sorted(map(tuple, requests_job.request_series(spark, odd).collect()), key=str)
     monkeypatch.setattr(ops, "MAX_BROADCAST_PREFIX_CELLS", 0)
     shuffled = requests_job.request_series(spark, odd)
     assert sorted(map(tuple, shuffled.collect()), key=str) == broadcast
+
+
+INCIDENTS = [
+    # (date, state, gender, race_full, n); the year 2915 is a typing error made up for the test
+    ("2015-03-01", "CA", "M", "White", 2),
+    ("2015-03-05", "TX", "F", "Black", 1),
+    ("2018-07-09", "CA", "F", "White", 4),
+    ("2915-01-03", "CA", "M", "White", 1),
+]
+
+
+@pytest.fixture(scope="module")
+def small_cube(spark):
+    rows = spark.createDataFrame(INCIDENTS, "date string, state string, gender string, race_full string, n long")
+    return rows.withColumn("date", F.col("date").cast("date")).checkpoint()
+
+
+def one_request(spark, start, end, states=None, genders=("M", "F"), race=None, grain="year"):
+    schema = ("request_id long, start_date string, end_date string, states array<string>, genders array<string>, "
+              "race_label string, grain string, year_lo int, year_hi int, min_count int")
+    return spark.createDataFrame([(1, start, end, states, list(genders), race, grain, None, None, 0)], schema)
+
+
+def test_a_mistyped_year_adds_only_its_own_days(spark, small_cube):
+    prefix = ops.prefix_table(small_cube)
+    days = prefix.select(F.year("day").alias("y"), "day").distinct().groupBy("y").count()
+    assert dict(map(tuple, days.collect())) == {2015: 306, 2018: 365, 2915: 3}
+
+
+@pytest.mark.parametrize("start, end, expected", [
+    ("2015-01-01", "2015-12-31", {"2015": 3}),
+    ("2015-03-02", "2016-08-01", {"2015": 1}),
+    ("2016-01-01", "2017-12-31", {}),
+    ("2016-05-05", "2018-07-09", {"2018": 4}),
+    ("2019-01-01", "2914-12-31", {}),
+    ("2015-03-05", "2999-01-01", {"2015": 1, "2018": 4, "2915": 1}),
+    ("2016", "2019", {"2018": 4}),
+    ("2018-07-10", "2018-07-08", {}),
+])
+def test_ranges_around_years_without_incidents(spark, small_cube, start, end, expected):
+    prefix = ops.prefix_table(small_cube).checkpoint()
+    series = ops.request_series(one_request(spark, start, end), small_cube, prefix)
+    assert {r["period_key"]: r["n"] for r in series.collect()} == expected
+
+
+def test_summary_of_a_small_selection(spark, small_cube):
+    prefix = ops.prefix_table(small_cube).checkpoint()
+    found = ops.request_summary(one_request(spark, "2015-01-01", "2018-12-31", ["CA"]), small_cube, prefix).first()
+    assert (found["is_empty"], found["max_n"], found["month_span"]) == (False, 6, 40)
+    none = ops.request_summary(one_request(spark, "2016-01-01", "2016-12-31"), small_cube, prefix).first()
+    assert (none["is_empty"], none["max_n"], none["month_span"]) == (True, 7, None)
