@@ -10,6 +10,7 @@ of the class in the counts of the whole training corpus. Frequent tokens are cla
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,15 @@ GROUPS = 160
 CLASSES = SINGLE + GROUPS
 HIDDEN = np.float32(-1e9)
 SAFE = 60
+SHARED = {
+    "query": (SIZE, SIZE),
+    "key": (SIZE, SIZE),
+    "value": (SIZE, SIZE),
+    "distance": (2 * BLOCK,),
+    "output": (SIZE, CLASSES),
+    "bias": (CLASSES,),
+}
+SHARED_ROWS = sum(math.prod(shape) for shape in SHARED.values()) // SIZE
 
 
 @dataclass(frozen=True)
@@ -32,13 +42,21 @@ class AttentionModel:
     weights: dict[str, np.ndarray]
 
 
-def group_tokens(counts: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """The class of every token: itself if frequent, else that of tokens that follow similar ones."""
+def frequent_classes(counts: np.ndarray) -> np.ndarray:
+    """A class of its own for each of the ``SINGLE`` most frequent tokens, and one for all others."""
     order = np.argsort(-counts, kind="stable")
     classes = np.full(len(counts), SINGLE, np.int64)
     classes[order[:SINGLE]] = np.arange(min(SINGLE, len(order)))
-    before, after = classes[sample[:-1]], sample[1:]
-    profile = np.bincount(after * (SINGLE + 1) + before, minlength=len(counts) * (SINGLE + 1)).reshape(len(counts), -1)
+    return classes
+
+
+def group_tokens(counts: np.ndarray, profile: np.ndarray) -> np.ndarray:
+    """The class of every token: itself if frequent, else that of tokens that follow similar ones.
+
+    ``profile`` holds how often each token follows each of the :func:`frequent_classes`.
+    """
+    order = np.argsort(-counts, kind="stable")
+    classes = frequent_classes(counts)
     rest = order[SINGLE:]
     x = np.sqrt(profile[rest] + 0.01).astype(np.float32)
     x /= np.linalg.norm(x, axis=1, keepdims=True)
@@ -102,67 +120,107 @@ def _attend(w: dict[str, np.ndarray], inputs: np.ndarray, begins: np.ndarray) ->
     return x, q, k, v, attention, x + attention @ v
 
 
-def train_attention(
-    counts: np.ndarray, spans: list[np.ndarray], end_id: int, epochs: int = 5, batch: int = 256, rate: float = 0.15
-) -> AttentionModel:
-    """Fit to ``spans`` of token ids; ``counts`` holds how often each token occurs in the whole corpus."""
+def weight_views(table: np.ndarray) -> dict[str, np.ndarray]:
+    """The network's weights by name, as views of a table with ``SIZE`` columns.
+
+    The rows of the embedding come last, so that a token's row is its id plus ``SHARED_ROWS``.
+    """
+    views, first = {}, 0
+    for name, shape in SHARED.items():
+        last = first + math.prod(shape) // SIZE
+        views[name] = table[first:last].reshape(shape)
+        first = last
+    return views | {"embedding": table[first:]}
+
+
+def new_model(counts: np.ndarray, profile: np.ndarray) -> tuple[AttentionModel, np.ndarray]:
+    """An untrained model and the table that holds its weights.
+
+    ``counts`` and ``profile`` say how often each token occurs in the whole corpus and after which others.
+    """
     rng = np.random.default_rng(5)
-    ids = np.concatenate([*spans, np.array([end_id, end_id])]).astype(np.int64)
-    classes = group_tokens(counts, ids)
+    classes = group_tokens(counts, profile)
     smoothed = counts + 0.1
     score = np.log(smoothed / np.bincount(classes, smoothed, CLASSES)[classes]).astype(np.float32)
     shares = np.bincount(classes, smoothed, CLASSES) + 1
-    w = {
-        "embedding": rng.normal(0, 0.1, (len(counts), SIZE)),
-        "query": rng.normal(0, 0.3, (SIZE, SIZE)),
-        "key": rng.normal(0, 0.3, (SIZE, SIZE)),
-        "value": rng.normal(0, 0.3, (SIZE, SIZE)),
-        "distance": -0.1 * np.arange(2 * BLOCK),
-        "output": rng.normal(0, 0.1, (SIZE, CLASSES)),
-        "bias": np.log(shares / shares.sum()),
-    }
-    w = {name: value.astype(np.float32) for name, value in w.items()}
-    squares = {name: np.full_like(value, 1e-6) for name, value in w.items()}
-    starts = np.cumsum([0, *map(len, spans)])
-    inputs, targets, begins, _ = to_blocks(ids[:-2], starts, end_id)
+    table = np.zeros((SHARED_ROWS + len(counts), SIZE), np.float32)
+    w = weight_views(table)
+    w["embedding"][:] = rng.normal(0, 0.1, (len(counts), SIZE))
+    for name in ("query", "key", "value"):
+        w[name][:] = rng.normal(0, 0.3, (SIZE, SIZE))
+    w["distance"][:] = -0.1 * np.arange(2 * BLOCK)
+    w["output"][:] = rng.normal(0, 0.1, (SIZE, CLASSES))
+    w["bias"][:] = np.log(shares / shares.sum())
+    return AttentionModel(classes.astype(np.int32), score, w), table
+
+
+def _output_gradients(
+    w: dict[str, np.ndarray], h: np.ndarray, wanted: np.ndarray, real: np.ndarray, part: int = 256
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Gradients of the mean loss by ``h``, the output weights and the bias, worked out in parts that fit a cache."""
+    dh, output, bias = np.empty_like(h), np.zeros_like(w["output"]), np.zeros_like(w["bias"])
+    share = real / np.float32(real.sum())
+    ones = np.ones(max(CLASSES, part), np.float32)
+    for first in range(0, len(h), part):
+        rows = slice(first, first + part)
+        p = h[rows] @ w["output"]
+        p += w["bias"]
+        if max(p.max(), -p.min()) > SAFE:
+            p -= p.max(axis=1, keepdims=True)
+        np.exp(p, out=p)
+        p *= (share[rows] / (p @ ones[:CLASSES]))[:, None]
+        p[np.arange(len(p)), wanted[rows]] -= share[rows]
+        dh[rows] = p @ w["output"].T
+        output += h[rows].T @ p
+        bias += ones[: len(p)] @ p
+    return dh, output, bias
+
+
+def improve(
+    table: np.ndarray,
+    squares: np.ndarray,
+    token_class: np.ndarray,
+    blocks: tuple[np.ndarray, np.ndarray, np.ndarray],
+    batch: int = 256,
+    rate: float = 0.15,
+) -> None:
+    """Fit the weights in ``table`` to all ``blocks`` (inputs, targets, begins) once, by adaptive gradient steps.
+
+    ``squares`` has the shape of ``table`` and holds the sums of squared gradients.
+    """
+    w, s = weight_views(table), weight_views(squares)
+    inputs, targets, begins = blocks
     seen = _distances() >= 0
     # Batches are runs of blocks, so that each block still follows the one before it.
-    firsts = np.arange(0, len(inputs), batch)
-    for _ in range(epochs):
-        for first in rng.permutation(firsts):
-            rows = slice(first, first + batch)
-            own, y, new = inputs[rows], targets[rows], begins[rows].copy()
-            new[0] = True
-            x, q, k, v, attention, h = _attend(w, own, new)
-            p = _softmax(h @ w["output"] + w["bias"])
-            real = (y >= 0)[..., None]
-            np.put_along_axis(p, wanted := classes[y][..., None], np.take_along_axis(p, wanted, 2) - 1, 2)
-            p *= real / np.float32(real.sum())
-            dh = p @ w["output"].T
-            da = dh @ v.transpose(0, 2, 1)
-            ds = attention * (da - (da * attention).sum(axis=2, keepdims=True))
-            dk, dv = ds.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ dh
-            dk, dv = (np.concatenate([d[:-1, BLOCK:] + d[1:, :BLOCK], d[-1:, BLOCK:]]) for d in (dk, dv))
-            dq = ds @ k
-            dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-            flat = x.reshape(-1, SIZE)
-            near = np.bincount(_distances()[seen], ds.sum(axis=0)[seen], 2 * BLOCK)
-            steps = {
-                "query": flat.T @ dq.reshape(-1, SIZE),
-                "key": flat.T @ dk.reshape(-1, SIZE),
-                "value": flat.T @ dv.reshape(-1, SIZE),
-                "distance": near,
-                "output": h.reshape(-1, SIZE).T @ p.reshape(-1, CLASSES),
-                "bias": p.sum(axis=(0, 1)),
-            }
-            for name, g in steps.items():
-                squares[name] += g * g
-                w[name] -= rate * g / np.sqrt(squares[name])
-            used, at = np.unique(own, return_inverse=True)
-            g = np.stack([np.bincount(at.ravel(), d, len(used)) for d in dx.reshape(-1, SIZE).T], axis=1)
-            squares["embedding"][used] += g * g
-            w["embedding"][used] -= rate * g / np.sqrt(squares["embedding"][used])
-    return AttentionModel(classes.astype(np.int32), score, w)
+    for first in np.random.default_rng(5).permutation(np.arange(0, len(inputs), batch)):
+        rows = slice(first, first + batch)
+        own, y, new = inputs[rows], targets[rows], begins[rows].copy()
+        new[0] = True
+        x, q, k, v, attention, h = _attend(w, own, new)
+        dh, output, bias = _output_gradients(w, h.reshape(-1, SIZE), token_class[y.ravel()], y.ravel() >= 0)
+        dh = dh.reshape(h.shape)
+        da = dh @ v.transpose(0, 2, 1)
+        ds = attention * (da - (da * attention).sum(axis=2, keepdims=True))
+        dk, dv = ds.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ dh
+        dk, dv = (np.concatenate([d[:-1, BLOCK:] + d[1:, :BLOCK], d[-1:, BLOCK:]]) for d in (dk, dv))
+        dq = ds @ k
+        dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
+        flat = x.reshape(-1, SIZE)
+        steps = {
+            "query": flat.T @ dq.reshape(-1, SIZE),
+            "key": flat.T @ dk.reshape(-1, SIZE),
+            "value": flat.T @ dv.reshape(-1, SIZE),
+            "distance": np.bincount(_distances()[seen], ds.sum(axis=0)[seen], 2 * BLOCK),
+            "output": output,
+            "bias": bias,
+        }
+        for name, g in steps.items():
+            s[name] += g * g
+            w[name] -= rate * g / np.sqrt(s[name])
+        used, at = np.unique(own, return_inverse=True)
+        g = np.stack([np.bincount(at.ravel(), d, len(used)) for d in dx.reshape(-1, SIZE).T], axis=1)
+        s["embedding"][used] += g * g
+        w["embedding"][used] -= rate * g / np.sqrt(s["embedding"][used])
 
 
 def score_texts(model: AttentionModel, ids: np.ndarray, starts: np.ndarray, end_id: int, batch: int = 64) -> np.ndarray:

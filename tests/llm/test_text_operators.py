@@ -200,3 +200,14 @@ def test_language_model_beats_token_frequencies_on_unseen_texts(spark):
     assert all(found[i] > 90 * np.log10(1 / 3) for i in range(60, 80))
     assert np.isfinite(found[90]) and found[90] < 0
 
+
+
+def test_language_model_learns_from_the_ends_of_all_texts(spark):
+    rng = random.Random(7)
+    start = " ".join(rng.choices("one two three four".split(), k=500))
+    tail = lambda: " ".join("red blue green".split()[(s + k) % 3] for s in [rng.randrange(3)] for k in range(90))
+    docs = spark.createDataFrame([*((i, f"{start} {tail()}") for i in range(40)), *((i, tail()) for i in range(90, 95))], "doc_id long, text string")
+    encoded = stored(language_model.encode_ids(docs, read_tokenizer(None, "byte_bpe_50k.json")), "ids")
+    model = language_model.fit_language_model(encoded.where("doc_id < 40"), 50257, 50256)
+    found = language_model.score_language(encoded.where("doc_id >= 90"), model, 50256).collect()
+    assert len(found) == 5 and all(r.score > 90 * np.log10(1 / 3) for r in found)
