@@ -32,8 +32,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without words, and those in which no language holds half of the words."""
-    found = language.identify_language(docs, language.learn_languages(docs))
+    """Drops documents without a letter, and those in which no language holds half of the words.
+
+    If the documents have too little labelled text to learn languages from, all with a letter are kept.
+    """
+    model = language.learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_language(docs, model)
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SHARE)
     return found.where(known).select(docs.columns)
 

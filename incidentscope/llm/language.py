@@ -136,10 +136,11 @@ def forward_backward(
     return marginals, pairs
 
 
-def fit_chain(spans: list[str], labels: list[str], epochs: int = 4, batch: int = 100, rate: float = 0.3) -> ChainModel:
+def fit_chain(spans: list[str], labels: list[str], epochs: int = 4, batch: int = 100, rate: float = 0.3) -> ChainModel | None:
     """Train on text spans of one language each, strung together so that languages alternate.
 
     Maximises the conditional likelihood by adaptive gradient steps with a little decay.
+    None if the spans have too few words for one training chain.
     """
     languages = sorted(set(labels))
     k = len(languages)
@@ -148,6 +149,9 @@ def fit_chain(spans: list[str], labels: list[str], epochs: int = 4, batch: int =
     texts = [spans[i].encode() + b"\n" for i in order]
     words = read_words(np.frombuffer(b"".join(texts), np.uint8))
     span = np.searchsorted(np.cumsum([len(t) for t in texts]), words.starts, "right")
+    chain = 4 * SPAN_WORDS
+    if len(span) < chain:
+        return None
     truth = np.array([languages.index(labels[i]) for i in order])[span]
     keys, counts = np.unique(words.key, return_counts=True)
     lexicon = keys[counts >= LEXICON_COUNT]
@@ -161,7 +165,6 @@ def fit_chain(spans: list[str], labels: list[str], epochs: int = 4, batch: int =
     )
     weights = [model.trigrams, model.affixes, model.lexicon_weights, model.transitions]
     squares = [np.full_like(w, 1e-2) for w in weights]
-    chain = 4 * SPAN_WORDS
     chains = len(truth) // chain
     sizes = np.diff(np.append(words.first, len(words.trigrams)))
     for _ in range(epochs):
@@ -202,7 +205,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, spans: int
     """Train on a sample of ``docs`` (``doc_id``, ``text``, ``lang``) of bounded size.
 
     At most ``sample`` documents with a language are chosen by a hash of their id, and at most
-    ``spans`` spans of up to 32 words from anywhere in them. None if there is no such document.
+    ``spans`` spans of up to 32 words from anywhere in them. None if they hold too little text to learn from.
     """
     chosen = docs.where("lang is not null and text is not null").select("doc_id")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -213,7 +216,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, spans: int
         .select("lang", F.explode(F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).alias("span"))
     )
     rows = parts.orderBy(F.xxhash64("span"), "span", "lang").limit(spans).collect()
-    return fit_chain([r.span for r in rows], [r.lang for r in rows]) if len(rows) >= 8 else None
+    return fit_chain([r.span for r in rows], [r.lang for r in rows])
 
 
 def _windows(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

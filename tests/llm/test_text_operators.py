@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from incidentscope.llm import (
     byte_bpe,
     decontamination,
@@ -211,3 +212,11 @@ def test_language_model_learns_from_the_ends_of_all_texts(spark):
     model = language_model.fit_language_model(encoded.where("doc_id < 40"), 50257, 50256)
     found = language_model.score_language(encoded.where("doc_id >= 90"), model, 50256).collect()
     assert len(found) == 5 and all(r.score > 90 * np.log10(1 / 3) for r in found)
+
+
+def test_documents_stay_when_there_is_too_little_labelled_text(spark):
+    rows = [(i, f"only a few short words stand here {i}\n" * 2, k) for i, k in enumerate(["aa", "bb", "cc"])]
+    docs = spark.createDataFrame([*rows, (8, "12 !", "aa"), (9, None, None)], "doc_id long, text string, lang string")
+    for given in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        assert language.learn_languages(given) is None
+        assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, given, "").collect()} == {0, 1, 2}
