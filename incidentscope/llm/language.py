@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 3000
 SAMPLE_SPANS = 12_000
 SPAN_WORDS = 32
+SPAN_CHARACTERS = 200
 CHAIN_WORDS = 64
 BUCKETS = 1 << 16
 LEXICON_COUNT = 3
@@ -201,21 +202,25 @@ def _sums(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(index, v, size) for v in values.T], axis=1)
 
 
+def _draw(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """About ``size`` rows of each ``lang``, chosen by a hash of ``key``; all rows of a language with fewer."""
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n_lang"))
+    return rows.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64(*key), "n_lang") < size).drop("n_lang")
+
+
 def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, spans: int = SAMPLE_SPANS) -> ChainModel | None:
-    """Train on a sample of ``docs`` (``doc_id``, ``text``, ``lang``) of bounded size.
+    """Train on a sample of ``docs`` (``doc_id``, ``text``, ``lang``) of bounded size for each language.
 
-    At most ``sample`` documents with a language are chosen by a hash of their id, and at most
-    ``spans`` spans of up to 32 words from anywhere in them. None if they hold too little text to learn from.
+    About ``sample`` documents of each language are chosen, and about ``spans`` spans from anywhere
+    in them, so that rare languages are learnt too. A span has up to 32 words, or up to 200
+    characters where fewer than 8 words are set apart by spaces. None if they hold too little text
+    to learn from.
     """
-    chosen = docs.where("lang is not null and text is not null").select("doc_id")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    pattern = r"(?:\S{1,64}\s+){8,%d}" % SPAN_WORDS
-    parts = (
-        docs.where("lang is not null and text is not null")
-        .join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
-        .select("lang", F.explode(F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).alias("span"))
-    )
-    rows = parts.orderBy(F.xxhash64("span"), "span", "lang").limit(spans).collect()
+    labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    pattern = r"(?:\S{1,64}\s+){8,%d}|\S[\s\S]{0,%d}" % (SPAN_WORDS, SPAN_CHARACTERS - 1)
+    found = F.posexplode(F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).alias("place", "span")
+    parts = _draw(labelled, sample, "doc_id", "text").select("doc_id", "lang", found)
+    rows = sorted(_draw(parts, spans, "doc_id", "place", "span").select("span", "lang").collect())
     return fit_chain([r.span for r in rows], [r.lang for r in rows])
 
 

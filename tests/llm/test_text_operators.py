@@ -220,3 +220,15 @@ def test_documents_stay_when_there_is_too_little_labelled_text(spark):
     for given in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
         assert language.learn_languages(given) is None
         assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, given, "").collect()} == {0, 1, 2}
+
+
+def test_rare_languages_and_those_without_spaces_are_learnt(spark):
+    rng = random.Random(8)
+    parts = {"aa": ["tha", "ing", "ou"], "bb": ["zsi", "ék", "gy"], "cc": ["天地", "人", "山水"]}
+    text = lambda k: ("" if k == "cc" else " ").join("".join(rng.choices(parts[k], k=3)) for _ in range(60))
+    rows = [(i, text(k), k) for i, k in enumerate(["aa"] * 4000 + ["bb"] * 3 + ["cc"] * 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(docs, sample=100, spans=400)
+    assert model.languages == ["aa", "bb", "cc"]
+    unseen = spark.createDataFrame([(i, text(k), k) for i, k in enumerate(["aa", "bb", "cc"] * 5)], docs.schema)
+    assert all(r.lang_pred == r.lang for r in language.identify_language(unseen, model).collect())
