@@ -28,6 +28,7 @@ SAMPLE_SPANS = 12_000
 SPAN_WORDS = 32
 SPAN_CHARACTERS = 200
 CHAIN_WORDS = 64
+CHAIN_OVERLAP = 8
 BUCKETS = 1 << 16
 LEXICON_COUNT = 3
 WINDOW_BYTES = 1 << 20
@@ -236,7 +237,11 @@ def _windows(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def language_shares(model: ChainModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """For each text the expected number of words in each language, and its number of words."""
+    """For each text the expected number of words in each language, and its number of words.
+
+    Long texts are read as chains of 64 words. Each chain also sees a few words on either side,
+    which count in their own chains only.
+    """
     held = [(t or "").encode() + b"\n" for t in texts]
     ends = np.cumsum([len(h) for h in held])
     k = len(model.languages)
@@ -247,15 +252,17 @@ def language_shares(model: ChainModel, texts: list[str | None]) -> tuple[np.ndar
         if not n:
             continue
         doc = np.searchsorted(ends, words.starts + offset, "right")
-        place = np.arange(n)
-        new = np.append(True, doc[1:] != doc[:-1])
-        place -= np.maximum.accumulate(np.where(new, place, 0))
-        step = place % CHAIN_WORDS
-        chain = np.cumsum(step == 0) - 1
-        lengths = np.bincount(chain)
-        emissions = np.zeros((len(lengths), lengths.max(), k), np.float32)
-        emissions[chain, step] = model.emissions(words)
-        marginals = forward_backward(emissions, lengths, model.transitions)[0][chain, step]
+        at = np.arange(n)
+        opens = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
+        text = np.searchsorted(opens, at, "right") - 1
+        heads = np.flatnonzero((at - opens[text]) % CHAIN_WORDS == 0)
+        chain = np.searchsorted(heads, at, "right") - 1
+        low = np.maximum(heads - CHAIN_OVERLAP, opens[text[heads]])
+        high = np.minimum(heads + CHAIN_WORDS + CHAIN_OVERLAP, np.append(opens[1:], n)[text[heads]])
+        lengths = high - low
+        seen = np.minimum(low[:, None] + np.arange(lengths.max()), n - 1)
+        emissions = model.emissions(words)[seen]
+        marginals = forward_backward(emissions, lengths, model.transitions)[0][chain, at - low[chain]]
         totals += _sums(doc, marginals, len(texts))
         n_words += np.bincount(doc, minlength=len(texts))
     return totals, n_words

@@ -232,3 +232,18 @@ def test_rare_languages_and_those_without_spaces_are_learnt(spark):
     assert model.languages == ["aa", "bb", "cc"]
     unseen = spark.createDataFrame([(i, text(k), k) for i, k in enumerate(["aa", "bb", "cc"] * 5)], docs.schema)
     assert all(r.lang_pred == r.lang for r in language.identify_language(unseen, model).collect())
+
+
+def test_words_next_to_a_chain_end_keep_their_neighbours_evidence():
+    rng = random.Random(9)
+    parts = {"aa": ["tha", "ing", "ou"], "bb": ["zsi", "ek", "gy"]}
+    text = lambda k, n: " ".join("".join(rng.choices(parts[k], k=3)) for _ in range(n))
+    labels = ["aa", "bb"] * 100
+    model = language.fit_chain([text(k, 32) for k in labels], labels)
+    # The single letters after the 64th word belong to neither language.
+    mixed = f"{text('aa', 64)} q w q w {text('bb', 60)} {text('aa', 60)}"
+    words = language.read_words(np.frombuffer(f"{mixed}\n".encode(), np.uint8))
+    whole = language.forward_backward(model.emissions(words)[None], np.array([len(words.starts)]), model.transitions)[0][0]
+    shares, n_words = language.language_shares(model, ["", mixed, text("bb", 3)])
+    assert n_words.tolist() == [0, 188, 3]
+    assert shares[1] == pytest.approx(whole.sum(axis=0), abs=1e-3)
