@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentscope.llm import (
@@ -13,6 +13,7 @@ from incidentscope.llm import (
     exact_search,
     language,
     language_model,
+    personal_data,
     perspectives,
     quality,
     similar_sets,
@@ -110,3 +111,17 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     word_scores.count_words(training).write.parquet(words)
     base = word_scores.score_words(docs, spark.read.parquet(words), training.count())
     return base.join(scores, "doc_id").select("doc_id", held_out.alias("held_out"), *base.columns[1:], "score")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and digests of the personal data found in every document, and where all of it stands."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(number, personal_data.KINDS)
+    return found.select("doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
