@@ -138,10 +138,37 @@ def forward_backward(
     return marginals, pairs
 
 
+def _word_counts(texts: list[bytes], block: int = 2000) -> tuple[np.ndarray, np.ndarray]:
+    """How many words each text has, and the words that occur ``LEXICON_COUNT`` times in all texts."""
+    sizes, keys, counts = [], [], []
+    for first in range(0, len(texts), block):
+        part = texts[first : first + block]
+        words = read_words(np.frombuffer(b"".join(part), np.uint8))
+        text = np.searchsorted(np.cumsum([len(t) for t in part]), words.starts, "right")
+        sizes.append(np.bincount(text, minlength=len(part)))
+        found = np.unique(words.key, return_counts=True)
+        keys.append(found[0])
+        counts.append(found[1])
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return np.concatenate(sizes), distinct[np.bincount(at, np.concatenate(counts)) >= LEXICON_COUNT]
+
+
+def _words_between(texts: list[bytes], before: np.ndarray, start: int, stop: int) -> Words:
+    """Words ``start`` to ``stop`` of all texts; ``before`` has the number of words ahead of each text."""
+    first, last = np.searchsorted(before, start, "right") - 1, np.searchsorted(before, stop, "left")
+    words = read_words(np.frombuffer(b"".join(texts[first:last]), np.uint8))
+    rows = slice(start - before[first], stop - before[first])
+    grams = slice(words.first[rows.start], np.append(words.first, len(words.trigrams))[rows.stop])
+    return Words(
+        words.starts[rows], words.trigrams[grams], words.first[rows] - grams.start, words.affixes[:, rows], words.key[rows]
+    )
+
+
 def fit_chain(spans: list[str], labels: list[str], epochs: int = 4, batch: int = 100, rate: float = 0.3) -> ChainModel | None:
     """Train on text spans of one language each, strung together so that languages alternate.
 
-    Maximises the conditional likelihood by adaptive gradient steps with a little decay.
+    Maximises the conditional likelihood by adaptive gradient steps with a little decay. Features
+    are computed for one step at a time, so memory hardly grows with the number of spans.
     None if the spans have too few words for one training chain.
     """
     languages = sorted(set(labels))
@@ -149,14 +176,14 @@ def fit_chain(spans: list[str], labels: list[str], epochs: int = 4, batch: int =
     rng = np.random.default_rng(11)
     order = rng.permutation(len(spans))
     texts = [spans[i].encode() + b"\n" for i in order]
-    words = read_words(np.frombuffer(b"".join(texts), np.uint8))
-    span = np.searchsorted(np.cumsum([len(t) for t in texts]), words.starts, "right")
+    if not texts:
+        return None
+    n_words, lexicon = _word_counts(texts)
+    before = np.append(0, np.cumsum(n_words))
     chain = 4 * SPAN_WORDS
-    if len(span) < chain:
+    if before[-1] < chain:
         return None
-    truth = np.array([languages.index(labels[i]) for i in order])[span]
-    keys, counts = np.unique(words.key, return_counts=True)
-    lexicon = keys[counts >= LEXICON_COUNT]
+    truth = np.repeat(np.array([languages.index(labels[i]) for i in order], np.int32), n_words)
     model = ChainModel(
         languages,
         np.zeros((BUCKETS, k), np.float32),
@@ -168,14 +195,10 @@ def fit_chain(spans: list[str], labels: list[str], epochs: int = 4, batch: int =
     weights = [model.trigrams, model.affixes, model.lexicon_weights, model.transitions]
     squares = [np.full_like(w, 1e-2) for w in weights]
     chains = len(truth) // chain
-    sizes = np.diff(np.append(words.first, len(words.trigrams)))
     for _ in range(epochs):
         for first in range(0, chains, batch):
             rows = slice(first * chain, min(first + batch, chains) * chain)
-            grams = slice(words.first[rows.start], words.first[rows.stop - 1] + sizes[rows.stop - 1])
-            part = Words(
-                words.starts[rows], words.trigrams[grams], words.first[rows] - grams.start, words.affixes[:, rows], words.key[rows]
-            )
+            part = _words_between(texts, before, rows.start, rows.stop)
             y = truth[rows].reshape(-1, chain)
             marginals, pairs = forward_backward(
                 model.emissions(part).reshape(*y.shape, k), np.full(len(y), chain), model.transitions
@@ -183,7 +206,7 @@ def fit_chain(spans: list[str], labels: list[str], epochs: int = 4, batch: int =
             error = (np.eye(k)[y] - marginals).reshape(-1, k)
             seen = np.zeros((k, k))
             np.add.at(seen, (y[:, :-1], y[:, 1:]), 1)
-            spread = np.repeat(error, sizes[rows], axis=0)
+            spread = np.repeat(error, np.diff(np.append(part.first, len(part.trigrams))), axis=0)
             known = model.known(part)
             steps = [
                 _sums(part.trigrams, spread, BUCKETS),
