@@ -2,9 +2,11 @@
 
 A byte-level tokenizer never lets a token reach from a non-space character into the white
 space after it, so a text may be cut before any white space that follows other characters
-without changing a single token. Texts are cut at all these boundaries, and each distinct
-piece of a batch is encoded once: running text repeats its words, so this takes a fraction
-of the time of encoding every occurrence, and long texts need no more memory than short ones.
+without changing a single token. Nor does a token hold both a letter and the punctuation after
+it. Texts are cut at these boundaries, and each distinct piece of a batch is encoded once:
+running text repeats its words, so this takes a fraction of the time of encoding every
+occurrence. A long text needs no more memory than short ones unless a stretch of it has no
+boundary; such a stretch is encoded whole.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ from tokenizers import Tokenizer
 
 # The characters that the tokenizers' split patterns treat as white space.
 _SPACE = "\t-\r \x85\xa0  -     　"
-PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+_PUNCTUATION = r"!-/:-@\[-`{-~"
+PIECE = re.compile(f"[{_SPACE}]*(?:[{_LATIN}]++(?=[{_PUNCTUATION}])|[^{_SPACE}]+)|[{_SPACE}]+")
 
 CACHED_PIECES = 600_000
 CACHED_LENGTH = 64

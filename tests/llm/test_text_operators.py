@@ -17,6 +17,7 @@ import corpus_pipeline
 from incidentscope.llm import (
     byte_bpe,
     decontamination,
+    encoding,
     exact_search,
     language,
     language_model,
@@ -47,6 +48,16 @@ def library_ids():
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in [*ODD_TEXTS, "one"]]
 
 
+def test_pieces_change_no_token():
+    rng = random.Random(12)
+    tokenizer = encoding.load_tokenizer(read_tokenizer(None, "byte_bpe_50k.json"))
+    parts = ["'s", "'", "’t", "don", "É", "ß", "²", "½", "e\u0301", "漢", "ʰ", "7", ",", "...", "_", "-", "\n", " ", "  ", "\u00a0", "😀", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(20_000)]
+    found = encoding.PieceEncoder(tokenizer, tuple).values(texts)
+    wanted = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [[i for piece in v for i in piece] for v in found] == [w.ids for w in wanted]
+
+
 def stored(df, name):
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
