@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incidentscope.operators import cleaning, lookups, profiling
-from incidentscope.plans.cleaning_job import cleaned_incidents
+from incidentscope.plans.cleaning_job import cleaned_incidents, sources_checked
 from incidentscope.session import ensure_settings, scratch_path
 from incidentscope.sources import csv_files, csv_lines
 from incidentscope.sources.tables import IncidentSources, read_table
@@ -82,6 +82,21 @@ CLEANED_FILE_SCHEMA = T.StructType(
 )
 
 
+def annotate_lines(classified: DataFrame, lookups_from: IncidentSources) -> DataFrame:
+    """Classified lines after cleaning, with the one ``reason`` for which each is lost (null if kept).
+
+    A line that could not be parsed keeps that reason; a parsed one gets the first cleaning rule it fails.
+    """
+    annotated = cleaning.annotate_incidents(lookups_from, raw=classified)
+    return annotated.withColumn("reason", F.coalesce("reason", "reject_reason")).drop("reject_reason")
+
+
+def csv_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many data lines each delivered file loses, and why, in one pass over the lines."""
+    annotated = annotate_lines(csv_lines.classify_lines(_lines(spark, folder)), sources_checked(spark, folder))
+    return annotated.where(F.col("reason").isNotNull()).groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 def read_cleaned_files(spark: SparkSession, path: str) -> DataFrame:
     return csv_files.read_csv_by_name(spark, path, CLEANED_FILE_SCHEMA)
 

@@ -93,27 +93,29 @@ def _files_by_header(spark: SparkSession, path: str, encoding: str) -> list[list
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8",
-                     null_tokens: tuple[str, ...] = (), keep_unknown: bool = False) -> DataFrame:
+                     null_tokens: tuple[str, ...] = (), keep_unknown: bool = False,
+                     multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header, binding ``schema``'s columns by header name.
 
     Columns absent from the files are null; unnamed columns are dropped, and
     unknown named columns too unless ``keep_unknown``. Fields equal to one of
-    ``null_tokens`` (after trimming, for non-text columns) are null.
+    ``null_tokens`` (after trimming, for non-text columns) are null. Quoted text may hold line
+    breaks unless ``multi_line`` is false; then a quote left open ends with its line.
     """
     layouts = _files_by_header(spark, path, encoding) or [[path]]
-    parts = [_read_layout(spark, files, schema, encoding, null_tokens, keep_unknown) for files in layouts]
+    parts = [_read_layout(spark, files, schema, encoding, null_tokens, keep_unknown, multi_line) for files in layouts]
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def _read_layout(spark: SparkSession, files: list[str], schema: T.StructType, encoding: str,
-                 null_tokens: tuple[str, ...], keep_unknown: bool) -> DataFrame:
+                 null_tokens: tuple[str, ...], keep_unknown: bool, multi_line: bool) -> DataFrame:
     """Files of one header as rows of ``schema``."""
     raw = (
         spark.read.options(**CSV_OPTIONS)
         .option("encoding", encoding)
         .option("inferSchema", "false")
         .option("nullValue", READ_NULL_MARKER)
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .csv(files)
     )
     present = set(raw.columns)
@@ -149,10 +151,11 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Columns bind by header name in any order; extra named columns pass
     through as text, an unnamed row-counter column is dropped, and the usual
-    missing-value tokens read as null.
+    missing-value tokens read as null. Every line is one record, so an unclosed quote spoils
+    its own line only.
     """
     return read_csv_by_name(spark, path, RAW_SCHEMA, encoding="ISO-8859-1",
-                            null_tokens=RAW_NULL_TOKENS, keep_unknown=True)
+                            null_tokens=RAW_NULL_TOKENS, keep_unknown=True, multi_line=False)
 
 
 def read_clean_csv(spark: SparkSession, path: str, schema: T.StructType = CLEAN_SCHEMA) -> DataFrame:

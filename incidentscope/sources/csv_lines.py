@@ -104,8 +104,13 @@ def _extra(known: list[str]) -> Column:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file: header field names (trimmed) and whether one column is unnamed."""
+    return parse_headers(lines.where(F.col("line_no") == 1))
+
+
+def parse_headers(first_lines: DataFrame) -> DataFrame:
+    """``file_headers`` from the first line of each file."""
     header = F.transform(split_record(F.decode("line", "ISO-8859-1")), lambda h: F.trim(h))
-    return lines.where(F.col("line_no") == 1).select(
+    return first_lines.select(
         "file_name",
         header.alias("header"),
     ).select(
@@ -117,11 +122,15 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every data line (line_no > 1) with its parsed columns and ``reason`` (null when it parses)."""
-    headers = file_headers(lines)
+    return classify_data(lines.where(F.col("line_no") > 1), file_headers(lines))
+
+
+def classify_data(data: DataFrame, headers: DataFrame) -> DataFrame:
+    """Data lines (``file_name``, ``line_no``, ``line``) parsed by the ``headers`` of their files."""
     if headers.count() <= MAX_BROADCAST_FILES:
         headers = F.broadcast(headers)
     text = F.decode("line", "ISO-8859-1")
-    data = lines.where(F.col("line_no") > 1).select(
+    data = data.select(
         "file_name", "line_no", text.alias("text"), F.length("line").alias("n_bytes"),
         split_record(text).alias("fields"),
     )
