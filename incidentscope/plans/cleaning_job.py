@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incidentscope.operators import cleaning, lookups, profiling, versions
+from incidentscope.operators import cleaning, lookups, places, profiling, versions
 from incidentscope.session import ensure_settings, scratch_path
 from incidentscope.sources.tables import IncidentSources, incident_sources, read_table
 
@@ -152,3 +152,17 @@ def latest_incident_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def revised_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return versions.revised_incidents(read_table(spark, folder, "raw_incidents"))
+
+
+def correction_log(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.correction_log(read_table(spark, folder, "raw_incidents"))
+
+
+def gazetteer_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    sources = incident_sources(spark, folder)
+    return places.gazetteer_coverage(sources.raw, sources.gazetteer, sources.state_dim)
+
+
+def suggest_places(spark: SparkSession, folder: str) -> DataFrame:
+    sources = sources_checked(spark, folder)
+    return places.suggest_places(cleaning.unresolved_places(sources), sources.gazetteer, sources.state_dim)

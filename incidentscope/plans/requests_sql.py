@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from incidentscope.plans.cleaning_sql import CLEAN_INCIDENTS_SQL
 
-_REQUESTS = f"""
+PASSING_INCIDENTS_SQL = f"""
 WITH cleaned AS ({CLEAN_INCIDENTS_SQL}),
 ext AS (SELECT strftime(min(date), '%Y-%m-%d') AS lo, strftime(max(date), '%Y-%m-%d') AS hi FROM cleaned),
 moved AS (
@@ -42,11 +42,11 @@ passing AS (
 global_max AS (SELECT max(n) AS m FROM (SELECT state, count(*) AS n FROM cleaned GROUP BY 1))
 """
 
-REQUEST_DATE_RANGES_SQL = f"{_REQUESTS} SELECT request_id, s AS start_date, e AS end_date FROM req"
+REQUEST_DATE_RANGES_SQL = f"{PASSING_INCIDENTS_SQL} SELECT request_id, s AS start_date, e AS end_date FROM req"
 
 _SPAN = "CAST((year(p.hi_d) - year(p.lo_d)) * 12 + month(p.hi_d) - month(p.lo_d) AS INTEGER)"
 
-REQUEST_SUMMARY_SQL = f"""{_REQUESTS}
+REQUEST_SUMMARY_SQL = f"""{PASSING_INCIDENTS_SQL}
 SELECT q.request_id,
        p.request_id IS NULL AS is_empty,
        CASE WHEN regexp_full_match(substr(q.s, 1, 4), '[0-9]{{4}}') THEN CAST(substr(q.s, 1, 4) AS INTEGER) END AS start_year,
@@ -60,20 +60,20 @@ SELECT q.request_id,
 FROM req q LEFT JOIN passing p ON p.request_id = q.request_id
 """
 
-REQUEST_STATE_COUNTS_SQL = f"""{_REQUESTS}
+REQUEST_STATE_COUNTS_SQL = f"""{PASSING_INCIDENTS_SQL}
 SELECT d.request_id, d.state, CAST(count(*) AS BIGINT) AS n
 FROM dsr d JOIN passing p ON p.request_id = d.request_id
 GROUP BY d.request_id, d.state
 """
 
-REQUEST_RACE_SHARES_SQL = f"""{_REQUESTS}
+REQUEST_RACE_SHARES_SQL = f"""{PASSING_INCIDENTS_SQL}
 SELECT d.request_id, d.race_full, CAST(count(*) AS BIGINT) AS n,
        CAST(count(*) AS DOUBLE) * 100 / CAST(sum(count(*)) OVER (PARTITION BY d.request_id) AS DOUBLE) AS pct
 FROM dsg d JOIN passing p ON p.request_id = d.request_id
 GROUP BY d.request_id, d.race_full
 """
 
-REQUEST_SERIES_SQL = f"""{_REQUESTS},
+REQUEST_SERIES_SQL = f"""{PASSING_INCIDENTS_SQL},
 graded AS (
     SELECT q.request_id,
            CASE WHEN q.grain = 'month' AND {_SPAN} <= 36 THEN 'month'

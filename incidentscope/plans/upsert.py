@@ -1,101 +1,48 @@
 """The cleaned incident table kept up to date by id as corrected records arrive.
 
-Layout under a table folder:
-
-* ``deltas/<folder>``: each delivered batch, stored as it arrived.
-* ``base/<folder>``: a compacted snapshot holding the latest raw version of every id.
-* ``commits``: a log with one row for each batch and the folder that holds it. A folder counts
-  only once it is logged, so a write that stopped halfway is ignored and done again. Compaction
-  logs the new base for every batch it contains; batches that arrive later, whatever their
-  number, keep their own folders until the next compaction.
-
-The current table is computed on read: the latest version per id (greatest
-``received_at``) over all logged folders, then cleaned. An
-older version can never replace a newer one, whatever the batch order, and
-an id whose latest version fails cleaning is absent even if an older version
-passed. Writes cost one batch; reads and compaction cost one aggregation by
-id with partial (map-side) combining.
+Each delivery is stored once, as it arrived, in its own ``batch=<id>`` Parquet folder. Spark's
+``_SUCCESS`` file marks it as complete; a write that stopped halfway has none, is not read, and is
+done again. The current table is computed on read: the latest version of each id (greatest
+``received_at``) over all complete deliveries, then cleaned. So the order of deliveries does not
+matter, and an id whose latest version fails cleaning is absent even if an older one passed.
 """
 
 from __future__ import annotations
 
-import functools
 import os
-import time
-import uuid
 from dataclasses import replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from incidentscope.operators import cleaning, versions
 from incidentscope.sources.tables import IncidentSources
 
-_COMMITS = "batch long, folder string, number long"
-
 
-def _commits(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """The folder that holds each committed batch, from the log's latest row for it."""
-    try:
-        log = spark.read.schema(_COMMITS).parquet(os.path.join(table_dir, "commits"))
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return {}
-        raise
-    latest = log.groupBy("batch").agg(F.max_by("folder", "number").alias("folder"))
-    return {r.batch: r.folder for r in latest.collect()}
-
-
-def _commit(spark: SparkSession, table_dir: str, batches: list[int], folder: str) -> None:
-    """Log ``folder`` as the holder of ``batches``, in one file, which appears as a whole."""
-    rows = [(b, folder, time.time_ns()) for b in batches]
-    spark.createDataFrame(rows, _COMMITS).coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "commits"))
+def _batch_path(table_dir: str, batch_id: int | str) -> str:
+    return os.path.join(table_dir, f"batch={batch_id}")
 
 
 def merged_batches(spark: SparkSession, table_dir: str) -> set[int]:
-    return set(_commits(spark, table_dir))
-
-
-def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Store delivery ``batch_id``; storing it again before it is compacted replaces it."""
-    folder = f"deltas/{batch_id}-{uuid.uuid4().hex}"
-    batch.write.parquet(os.path.join(table_dir, folder))
-    _commit(spark, table_dir, [batch_id], folder)
+    """The ids of all complete deliveries."""
+    context = spark.sparkContext
+    marks = context._jvm.org.apache.hadoop.fs.Path(os.path.join(_batch_path(table_dir, "*"), "_SUCCESS"))
+    found = marks.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(marks)
+    return {int(f.getPath().getParent().getName().partition("=")[2]) for f in found or ()}
 
 
 def merge_batches(spark: SparkSession, table_dir: str, batches: list[tuple[int, DataFrame]]) -> list[int]:
-    """Store the batches not yet merged, in id order; returns the ids stored by this call."""
+    """Store the deliveries that are not complete yet, in id order; returns their ids."""
     done = merged_batches(spark, table_dir)
-    stored = []
-    for batch_id, batch in sorted(batches, key=lambda b: b[0]):
-        if batch_id not in done:
-            merge_batch(spark, table_dir, batch, batch_id)
-            stored.append(batch_id)
-    return stored
-
-
-def _raw_versions(spark: SparkSession, table_dir: str, folders: set[str]) -> DataFrame | None:
-    """Raw rows of all ``folders``."""
-    parts = [spark.read.parquet(os.path.join(table_dir, f)) for f in sorted(folders)]
-    return functools.reduce(DataFrame.unionByName, parts) if parts else None
-
-
-def compact(spark: SparkSession, table_dir: str) -> int | None:
-    """Fold every merged batch into a new base snapshot; returns the greatest batch id in it."""
-    held = _commits(spark, table_dir)
-    rows = _raw_versions(spark, table_dir, set(held.values()))
-    if rows is None:
-        return None
-    folder = f"base/{uuid.uuid4().hex}"
-    versions.latest_versions(rows).write.parquet(os.path.join(table_dir, folder))
-    _commit(spark, table_dir, sorted(held), folder)
-    return max(held)
+    missing = sorted((b for b in batches if b[0] not in done), key=lambda b: b[0])
+    for batch_id, batch in missing:
+        batch.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
+    return [batch_id for batch_id, _ in missing]
 
 
 def current_table(spark: SparkSession, table_dir: str, lookups: IncidentSources) -> DataFrame:
     """The cleaned table keyed by id: each id's latest version, if that version passes cleaning."""
-    rows = _raw_versions(spark, table_dir, set(_commits(spark, table_dir).values()))
-    if rows is None:
-        raise ValueError(f"no batches merged into {table_dir}")
+    done = sorted(merged_batches(spark, table_dir))
+    if not done:
+        raise ValueError(f"no deliveries merged into {table_dir}")
+    rows = spark.read.parquet(*[_batch_path(table_dir, b) for b in done])
     return cleaning.clean_incidents(replace(lookups, raw=versions.latest_versions(rows)))

@@ -52,9 +52,8 @@ def test_latest_version_wins_whatever_the_batch_order(spark, lookups_only):
 def test_rerunning_a_batch_changes_nothing(spark, lookups_only):
     table = os.path.join(tempfile.mkdtemp(prefix="incidentscope-upsert-"), "t")
     first = batch(spark, [record(1, "a", 1), record(1, "a", 1)])
-    upsert.merge_batch(spark, table, first, 1)
+    assert upsert.merge_batches(spark, table, [(1, first)]) == [1]
     before = sorted(map(tuple, upsert.current_table(spark, table, lookups_only).collect()))
-    upsert.merge_batch(spark, table, first, 1)
     assert upsert.merge_batches(spark, table, [(1, first)]) == []
     after = sorted(map(tuple, upsert.current_table(spark, table, lookups_only).collect()))
     assert before == after and len(after) == 1
@@ -63,39 +62,36 @@ def test_rerunning_a_batch_changes_nothing(spark, lookups_only):
 def test_rejected_latest_version_removes_the_id(spark, lookups_only):
     table = os.path.join(tempfile.mkdtemp(prefix="incidentscope-upsert-"), "t")
     upsert.merge_batches(spark, table, [(1, batch(spark, [record(1, "ok", 1), record(2, "stays", 1)]))])
-    upsert.compact(spark, table)
     upsert.merge_batches(spark, table, [(2, batch(spark, [record(1, "moved", 2, state="PR")]))])
     assert names(upsert.current_table(spark, table, lookups_only)) == {2: "stays"}
 
 
-def test_compaction_keeps_the_table(spark, lookups_only):
+def test_later_batches_update_the_table(spark, lookups_only):
     table = os.path.join(tempfile.mkdtemp(prefix="incidentscope-upsert-"), "t")
     upsert.merge_batches(spark, table, [
         (1, batch(spark, [record(1, "a1", 1), record(2, "b1", 1)])),
         (2, batch(spark, [record(1, "a2", 2)])),
     ])
     before = names(upsert.current_table(spark, table, lookups_only))
-    assert upsert.compact(spark, table) == 2
     upsert.merge_batches(spark, table, [(3, batch(spark, [record(2, "b3", 3)]))])
     assert before == {1: "a2", 2: "b1"}
     assert names(upsert.current_table(spark, table, lookups_only)) == {1: "a2", 2: "b3"}
 
 
-def test_late_lower_numbered_batch_is_kept_after_compaction(spark, lookups_only):
+def test_late_lower_numbered_batch_is_kept(spark, lookups_only):
     table = os.path.join(tempfile.mkdtemp(prefix="incidentscope-upsert-"), "t")
     upsert.merge_batches(spark, table, [(1, batch(spark, [record(1, "a", 1)])), (3, batch(spark, [record(3, "c", 1)]))])
-    upsert.compact(spark, table)
     assert upsert.merge_batches(spark, table, [(2, batch(spark, [record(2, "b", 1)]))]) == [2]
     assert names(upsert.current_table(spark, table, lookups_only)) == {1: "a", 2: "b", 3: "c"}
 
 
-def test_half_written_batch_and_base_are_ignored_and_redone(spark, lookups_only):
+def test_half_written_batch_is_ignored_and_redone(spark, lookups_only):
     table = os.path.join(tempfile.mkdtemp(prefix="incidentscope-upsert-"), "t")
     whole = batch(spark, [record(1, "a", 1), record(2, "b", 1)])
-    # What a job leaves that stopped before it logged its folder.
-    whole.limit(1).write.parquet(os.path.join(table, "deltas", "1-stopped"))
+    # What a job leaves that stopped before its delivery was complete.
+    stopped = whole.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    stopped.parquet(os.path.join(table, "batch=1"))
+    upsert.merge_batches(spark, table, [(2, batch(spark, [record(3, "c", 1)]))])
+    assert names(upsert.current_table(spark, table, lookups_only)) == {3: "c"}
     assert upsert.merge_batches(spark, table, [(1, whole)]) == [1]
-    whole.limit(1).write.parquet(os.path.join(table, "base", "stopped"))
-    assert names(upsert.current_table(spark, table, lookups_only)) == {1: "a", 2: "b"}
-    upsert.compact(spark, table)
-    assert names(upsert.current_table(spark, table, lookups_only)) == {1: "a", 2: "b"}
+    assert names(upsert.current_table(spark, table, lookups_only)) == {1: "a", 2: "b", 3: "c"}
