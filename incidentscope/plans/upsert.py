@@ -39,10 +39,14 @@ def merge_batches(spark: SparkSession, table_dir: str, batches: list[tuple[int,
     return [batch_id for batch_id, _ in missing]
 
 
-def current_table(spark: SparkSession, table_dir: str, lookups: IncidentSources) -> DataFrame:
-    """The cleaned table keyed by id: each id's latest version, if that version passes cleaning."""
+def delivered_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows of all complete deliveries."""
     done = sorted(merged_batches(spark, table_dir))
     if not done:
         raise ValueError(f"no deliveries merged into {table_dir}")
-    rows = spark.read.parquet(*[_batch_path(table_dir, b) for b in done])
-    return cleaning.clean_incidents(replace(lookups, raw=versions.latest_versions(rows)))
+    return spark.read.parquet(*[_batch_path(table_dir, b) for b in done])
+
+
+def current_table(spark: SparkSession, table_dir: str, lookups: IncidentSources) -> DataFrame:
+    """The cleaned table keyed by id: each id's latest version, if that version passes cleaning."""
+    return cleaning.clean_incidents(replace(lookups, raw=versions.latest_versions(delivered_rows(spark, table_dir))))

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators assume. AQE re-plans joins at runtime (broadcast
 # conversion, skew splitting, partition coalescing); UTC keeps timestamp
@@ -60,3 +60,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the checkpoint folder and read back, so that later steps don't compute it again."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
