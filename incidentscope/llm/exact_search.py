@@ -6,7 +6,8 @@ bound of their own distance, and with the norms an upper bound of their inner pr
 Candidates are evaluated in the order of that bound until no remaining one can reach the
 query's k-th best score, so the result is exact.
 
-Queries and candidates meet in blocks of bounded size; each pair of blocks is one row of work.
+Queries and candidates meet in blocks of bounded size. Each pair of blocks is one row of work, and the
+rows of one query block spread over all tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 PIVOTS = 32
 QUERY_BLOCK = 1024
+CANDIDATE_BLOCK = 4096
 FIRST_EVALUATED = 128
 
 BLOCK = T.StructType([
@@ -52,8 +54,8 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each vector length of a batch: ids and components as packed integers."""
-    for batch in batches:
+    """One row for each vector length of up to 4,096 vectors: ids and components as packed integers."""
+    for batch in (b.slice(i, CANDIDATE_BLOCK) for b in batches for i in range(0, b.num_rows, CANDIDATE_BLOCK)):
         sizes = np.array([len(v) for v in batch.column(1).to_pylist()], np.int32)
         for dims in np.unique(sizes):
             part = batch.filter(pa.array(sizes == dims))
@@ -109,13 +111,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, pivots: int = PIVOT
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
     by_dims = {n: np.array([r.v for r in chosen if len(r.v) == n], np.float64) for n in {len(r.v) for r in chosen}}
     queries = vectors.where(is_query)
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    total = vectors.agg(F.count(F.lit(1)).alias("held"), F.count_if(is_query).alias("asked")).first()
+    blocks = max(1, -(-total.asked // QUERY_BLOCK))
+    slices = max(1, -(-total.held // CANDIDATE_BLOCK))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     asked = (
         queries.groupBy(block.alias("block"), F.size("v").alias("dims"))
         .agg(F.collect_list(F.struct("vec_id", "v")).alias("queries"))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    )
+    held = (
+        vectors.mapInArrow(_pack, BLOCK)
+        .withColumn("slice", F.pmod(F.xxhash64("ids"), F.lit(slices)).cast("int"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     )
-    held = vectors.mapInArrow(_pack, BLOCK).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +146,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, pivots: int = PIVOT
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        held.join(asked, ["block", "dims"])
+        held.join(asked, ["block", "slice", "dims"])
         .select("dims", "ids", "vectors", "queries")
         .mapInArrow(search, FOUND)
         .withColumn("rank", F.row_number().over(best))

@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from incidentscope.session import stored
+
 SHARES = 10
 LENGTHS = 24
 SMOOTHING = 1.0
@@ -93,6 +95,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
         .groupBy("host", "path", *bins)
         .agg(F.count(F.lit(1)).alias("n"), F.sum("quality").alias("k"))
     )
+    labelled = stored(labelled, "labelled")
     stacked = F.explode(F.array(*(F.struct(F.lit(name).alias("name"), F.col(name).alias("bin")) for name in bins)))
     counted = (
         labelled.select(stacked.alias("e"), "n", "k").groupBy("e.name", "e.bin").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
@@ -126,20 +129,21 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
     host, path = site_columns(F.col("source"))
     sites = F.broadcast(model.sites) if model.n_sites <= BROADCAST_SITES else model.sites
-    by_path = sites.select(F.col("host").alias("_host"), F.col("path").alias("_path"), F.col("path_rate").alias("_path_rate"))
-    by_host = sites.groupBy(F.col("host").alias("_host")).agg(F.first("host_rate").alias("_host_rate"))
+    by_path = sites.select("host", "path", "path_rate")
+    by_host = sites.groupBy("host").agg(F.first("host_rate").alias("host_rate"))
     by_host = F.broadcast(by_host) if model.n_sites <= BROADCAST_SITES else by_host
     ratio = sum(
         (F.element_at(F.array(*map(F.lit, model.ratios[name])), b + 1) for name, (b, _) in evidence_bins(F.col("text")).items()),
         F.lit(0.0),
     )
-    rate = F.coalesce("_path_rate", "_host_rate", F.lit(model.prior))
-    score = 1 / (1 + F.exp(-(F.col("_ratio") + F.log(rate / (1 - rate)))))
+    filled = F.coalesce("text", F.lit("")).rlike(r"\S")
+    rate = F.coalesce("path_rate", "host_rate", F.lit(model.prior))
+    score = F.when(F.col("filled"), 1 / (1 + F.exp(-(F.col("ratio") + F.log(rate / (1 - rate)))))).otherwise(0.0)
+    # The document's own columns stay in one struct, so that none can clash with the model's.
     return (
         docs.drop("quality_score")
-        .withColumns({"_host": host, "_path": path, "_ratio": ratio})
-        .join(by_path, ["_host", "_path"], "left")
-        .join(by_host, "_host", "left")
-        .withColumn("quality_score", F.when(F.coalesce("text", F.lit("")).rlike(r"\S"), score).otherwise(0.0))
-        .drop("_host", "_path", "_ratio", "_path_rate", "_host_rate")
+        .select(F.struct("*").alias("doc"), host.alias("host"), path.alias("path"), ratio.alias("ratio"), filled.alias("filled"))
+        .join(by_path, ["host", "path"], "left")
+        .join(by_host, "host", "left")
+        .select("doc.*", score.alias("quality_score"))
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +44,14 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Encodes every document by byte-level BPE, decodes the ids, and gives digests of both."""
+    """Encodes every document by byte-level BPE, decodes the ids, and gives digests of both and of the tokens' places."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     ranks = read_tokenizer(None, "byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(docs, ranks, offsets=False).select("doc_id", "n_tokens", "ids")
+    encoded = byte_bpe.encode_texts(docs, ranks).select(
+        "doc_id", "n_tokens", "ids", F.sha2("offsets", 256).alias("offsets_sha256")
+    )
     return byte_bpe.decode_ids(encoded, ranks).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "offsets_sha256"
     )
 
 

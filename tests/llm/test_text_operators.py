@@ -140,7 +140,22 @@ def test_leaks_are_found_whole_or_nearly_whole_and_only_they(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
-def test_top_k_equals_brute_force(spark):
+def test_items_shorter_than_a_shingle_match_as_a_whole(spark):
+    texts = ["Well, two WORDS here", "two other words", "words", "one two three four", "four three two one", None, "a b c d e f"]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    items = ["two words", "one two three four", "here", " ", None, "a b c d e", "two words"]
+    items = spark.createDataFrame([*enumerate(items), (None, "words")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.similarity, r.at) for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {
+        (0, 0): (1.0, 1), (0, 6): (1.0, 1), (0, 2): (1.0, 3), (0, None): (1.0, 2), (1, None): (1.0, 2), (2, None): (1.0, 0),
+        (3, 1): (1.0, 0), (6, 5): (1.0, 0),
+    }
+
+
+@pytest.mark.parametrize("block", [7, 4096])
+def test_top_k_equals_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(exact_search, "CANDIDATE_BLOCK", block)
+    monkeypatch.setattr(exact_search, "QUERY_BLOCK", block)
     rng = np.random.default_rng(1)
     x = rng.normal(size=(150, 6)).round(1)
     x[10:14] = x[0]
@@ -154,6 +169,7 @@ def test_top_k_equals_brute_force(spark):
         best = sorted((-int(whole[i] @ whole[q]), i) for i in range(150) if i != q)[:5]
         wanted += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
     assert [tuple(r) for r in found] == wanted
+    assert exact_search.top_k(vectors.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
 def test_every_participant_is_the_assistant_once(spark):
@@ -188,6 +204,10 @@ def test_quality_follows_evidence_and_site(spark):
     found = {r.doc_id: r.quality_score for r in quality.score_quality(docs, quality.fit_quality(docs, labels)).collect()}
     assert len(found) == 102 and found[200] == 0 and found[201] > 0.5
     assert all((found[i] > 0.5) == bool(i % 2) for i in range(60, 100))
+    clashing = docs.withColumns({c: F.lit("own") for c in ("host", "_host", "path", "path_rate", "ratio", "quality_score")})
+    again = quality.score_quality(clashing, quality.fit_quality(clashing, labels))
+    assert again.columns == clashing.columns and again.where("host = 'own' and _host = 'own'").count() == 102
+    assert quality.score_quality(docs.limit(0), quality.fit_quality(docs, labels)).count() == 0
     unlabelled = quality.score_quality(docs, quality.fit_quality(docs, labels.limit(0)))
     assert unlabelled.where("doc_id = 1").first().quality_score == pytest.approx(0.5)
 
