@@ -37,8 +37,17 @@ def parse_ranks(content: str) -> dict[bytes, int]:
 
 
 @functools.lru_cache(maxsize=2)
-def load_ranks(content: str) -> tuple[Tokenizer, list[bytes]]:
-    """A tokenizer that merges by rank, and the bytes of each id; built once per worker.
+def token_bytes(content: str) -> list[bytes]:
+    """The bytes of each id; built once per worker."""
+    ranks = parse_ranks(content)
+    table = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
+def rank_tokenizer(content: str) -> Tokenizer:
+    """A tokenizer that merges by rank.
 
     Any two neighbours whose joined bytes are a token may merge, lowest rank first, so every
     such pair becomes a merge rule, in the order of the ranks.
@@ -56,14 +65,7 @@ def load_ranks(content: str) -> tuple[Tokenizer, list[bytes]]:
     tokenizer = Tokenizer(models.BPE(vocab={name[t]: r for t, r in ranks.items()}, merges=merges))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
     tokenizer.decoder = decoders.ByteLevel()
-    table = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        table[rank] = token
-    return tokenizer, table
-
-
-def rank_tokenizer(content: str) -> Tokenizer:
-    return load_ranks(content)[0]
+    return tokenizer
 
 
 def character_starts(text: str, lengths: np.ndarray) -> bytes:
@@ -72,7 +74,7 @@ def character_starts(text: str, lengths: np.ndarray) -> bytes:
     ``lengths`` holds the tokens' bytes. Tokens that share a split character share its index.
     """
     data = np.frombuffer(text.encode("utf-8"), np.uint8)
-    character = np.cumsum((data & 0xC0) != 0x80) - 1
+    character = np.cumsum((data & 0xC0) != 0x80, dtype=np.uint32) - np.uint32(1)
     return character[np.cumsum(lengths) - lengths].astype("<u4").tobytes()
 
 
@@ -88,7 +90,7 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", offsets: bool
 
     def make():
         encoder = shared_encoder(rank_tokenizer, ranks, pack_ids)
-        sizes = np.array([len(t) for t in load_ranks(ranks)[1]])
+        sizes = np.array([len(t) for t in token_bytes(ranks)], np.int32) if offsets else None
 
         def encode(texts: pa.Array) -> list[pa.Array]:
             values = texts.to_pylist()
@@ -111,7 +113,7 @@ def decode_ids(encoded: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
     """
 
     def make():
-        _, table = load_ranks(ranks)
+        table = token_bytes(ranks)
 
         def decode(values: pa.Array) -> list[pa.Array]:
             found = [
