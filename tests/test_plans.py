@@ -10,7 +10,7 @@ import tempfile
 import pytest
 
 from incidentscope.operators import selection, views
-from incidentscope.plans import cleaning_job, dashboard
+from incidentscope.plans import cleaning_job, dashboard, history
 from incidentscope.plans.cleaning_job import read_cleaned, run_clean_job, sources_checked
 
 
@@ -65,3 +65,8 @@ def test_views_of_a_stored_table_prune_years(spark, cleaned_path, query):
     stored = read_cleaned(spark, *cleaned_path)
     plan = plan_text(query(stored, selection.Selection("2016-01-01", "2016-06-30", ("CA", "TX"), ("M", "F"))))
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_late_reports_shuffle_no_text(spark, sf0001):
+    """Rows of fixed width are combined in hash tables, those with text only in sorted order."""
+    assert "SortAggregate" not in plan_text(history.reporting_completeness(spark, sf0001))
