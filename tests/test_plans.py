@@ -70,3 +70,8 @@ def test_views_of_a_stored_table_prune_years(spark, cleaned_path, query):
 def test_late_reports_shuffle_no_text(spark, sf0001):
     """Rows of fixed width are combined in hash tables, those with text only in sorted order."""
     assert "SortAggregate" not in plan_text(history.reporting_completeness(spark, sf0001))
+
+
+def test_latest_versions_sort_no_rows_before_dealing_them(spark, sf0001):
+    tree = plan_text(cleaning_job.latest_incident_versions(spark, sf0001)).split("\n\n")[0]
+    assert "Sort" in tree and "Sort" not in tree[tree.index("Exchange"):]
