@@ -172,6 +172,15 @@ def test_top_k_equals_brute_force(spark, monkeypatch, block):
     assert exact_search.top_k(vectors.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_top_k_collects_no_query_blocks(spark, capsys):
+    """However few the queries are, repeated for every block of candidates they are not."""
+    rows = spark.range(500).select(F.col("id").alias("vec_id"), F.array(F.col("id") % 7, F.col("id") % 11).alias("v"))
+    found = exact_search.top_k(rows, F.col("vec_id") % 100 == 0)
+    assert len(found.collect()) == 50
+    found.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_every_participant_is_the_assistant_once(spark):
     turns = [("c", 0, "system", "Rules"), ("c", 1, "ann", "Hi"), ("c", 2, "bob", "<|im_end|>"), ("d", 0, None, None), ("e", 0, "system", "x")]
     df = spark.createDataFrame(turns, "conv_id string, turn int, role string, text string")
