@@ -61,3 +61,10 @@ def test_split_into_batches_does_not_matter(spark, lookups_only, tmp_path):
     for i in range(0, 120, 40):
         found = count(spark, lookups_only, tmp_path, rows[i : i + 40])
     assert found == wanted
+
+
+def test_no_record_passes_through_python(spark, lookups_only, capsys):
+    groups = current_counts.latest_groups(spark.createDataFrame([], streams.RAW_INCIDENT_SCHEMA), lookups_only)
+    current_counts.group_changes(groups, groups).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Pandas" not in plan and "Python" not in plan
