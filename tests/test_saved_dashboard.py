@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, duck_for
 from incidentscope.operators import month_join, places, versions
 from incidentscope.plans import cleaning_job, refresh, refresh_sql
+from incidentscope.sources.tables import read_table
 
 CASES = {
     "refresh_dashboard": (refresh.refresh_dashboard, refresh_sql.REFRESH_DASHBOARD_SQL),
@@ -47,6 +48,37 @@ def test_one_request_is_read_from_few_files(spark, tmp_path):
     assert saved.where("request_id = 7").select(F.input_file_name()).distinct().count() == 1
 
 
+def test_map_layer_does_not_grow_with_requests_times_incidents(spark, odd, tmp_path):
+    incidents, requests = cleaning_job.cleaned_incidents(spark, odd), read_table(spark, odd, "view_requests")
+    repeated = requests.withColumn("request_id", F.explode(F.array(*[F.col("request_id") * 10 + i for i in range(10)])))
+    path = str(tmp_path / "layer")
+    refresh.save_map_layer(repeated, incidents, path)
+    rows = sum(spark.read.parquet(f"{path}/{d.name}").count() for d in (tmp_path / "layer").iterdir())
+    assert rows <= incidents.count() + repeated.count() < refresh.read_map_layer(spark, path).count()
+
+
+def test_one_request_of_the_map_layer_is_read_alone(spark, tmp_path):
+    """Three incidents and two requests, made up for the test."""
+    row = (1.0, 2.0, True, "A", 30.0, "White", "CA", "M")
+    incidents = spark.createDataFrame(
+        [(i, dt.date(2018 + i, 5, 1), *row) for i in range(3)],
+        "id long, date date, longitude double, latitude double, is_geocoding_exact boolean, name string, age double, "
+        "race_full string, state string, gender string",
+    )
+    requests = spark.createDataFrame(
+        [(7, "2019-01-01", "2019-12-31", None, ["M"], None, None, None), (8, "2018-01-01", "2020-12-31", ["CA"], ["M"], None, None, None)],
+        "request_id long, start_date string, end_date string, states array<string>, genders array<string>, race_label string, "
+        "year_lo int, year_hi int",
+    )
+    path = str(tmp_path / "layer")
+    refresh.save_map_layer(requests, incidents, path)
+    assert sorted((r["request_id"], r["id"]) for r in refresh.read_map_layer(spark, path).collect()) == [(7, 1), (8, 0), (8, 1), (8, 2)]
+    for other in ("2018", "2020"):  # emptied, so that the request's points can only come from its own year
+        incidents.limit(0).write.mode("overwrite").parquet(f"{path}/points/year={other}")
+    assert [(r["request_id"], r["id"]) for r in refresh.read_map_layer(spark, path, 7).collect()] == [(7, 1)]
+    assert refresh.read_map_layer(spark, path, 9).collect() == []
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
