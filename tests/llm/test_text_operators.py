@@ -243,6 +243,12 @@ def test_language_model_beats_token_frequencies_on_unseen_texts(spark):
 
 
 
+def test_learning_from_stored_ids_frees_the_encoder():
+    encoding.shared_encoder(encoding.load_tokenizer, read_tokenizer(None, "byte_bpe_50k.json"), encoding.pack_ids)
+    assert list(language_model._blocks(iter([]), 50256)) == []
+    assert encoding.shared_encoder.cache_info().currsize == encoding.load_tokenizer.cache_info().currsize == 0
+
+
 def test_language_model_learns_from_the_ends_of_all_texts(spark):
     rng = random.Random(7)
     start = " ".join(rng.choices("one two three four".split(), k=500))
