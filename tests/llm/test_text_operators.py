@@ -8,9 +8,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -24,6 +26,7 @@ from incidentscope.llm import (
     perspectives,
     quality,
     similar_sets,
+    texts,
     token_counts,
     token_files,
     word_scores,
@@ -293,3 +296,9 @@ def test_words_next_to_a_chain_end_keep_their_neighbours_evidence():
     shares, n_words = language.language_shares(model, ["", mixed, text("bb", 3)])
     assert n_words.tolist() == [0, 188, 3]
     assert shares[1] == pytest.approx(whole.sum(axis=0), abs=1e-3)
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    docs = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("a"), 10_000).alias("text"))
+    sizes = texts.append_columns(docs, "text", [T.StructField("held", T.LongType())], lambda: lambda v: [pa.array([v.buffers()[2].size] * len(v))])
+    assert sizes.agg(F.max("held")).first()[0] <= 8 << 20
