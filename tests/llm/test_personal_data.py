@@ -7,9 +7,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from incidentscope.llm.boosting import fit_trees
-from incidentscope.llm.personal_data import find_personal_data, passes_luhn, strict_spans
+from incidentscope.llm.personal_data import PLACES, SPANS, _read_texts, find_personal_data, labelled_numbers, passes_luhn, strict_spans
+from incidentscope.llm.texts import append_columns
 
 
 def n_digits(text: str) -> int:
@@ -99,3 +102,13 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "call 12345678"), (2, None)], "doc_id long, text string")
     assert [r.spans for r in find_personal_data(docs).collect()] == [[], []]
     assert find_personal_data(docs.where("doc_id > 5")).collect() == []
+
+
+def test_every_span_is_learnt_from(spark):
+    made_up = [f"call +1 (212) 555-{i:04d} now" for i in range(5000)] + ["order 12345678 came"] * 3
+    docs = spark.createDataFrame([(t,) for t in made_up], "text string")
+    fields = [T.StructField("base_spans", SPANS), T.StructField("number_places", PLACES)]
+    numbers = labelled_numbers(append_columns(docs, "text", fields, lambda: _read_texts).drop("text"))
+    counts = {r.kind: (r.rows, r.n) for r in numbers.groupBy("kind").agg(F.count("*").alias("rows"), F.sum("n").alias("n")).collect()}
+    assert counts == {"phone": (5000, 5000), "": (1, 3)}
+    assert numbers.where("beside.kind = kind and beside.inner != inner").count() == 5000
